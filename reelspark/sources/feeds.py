@@ -128,3 +128,19 @@ def parse_catalogue_lines(lines: DataFrame, keep: list[str] | None = None) -> tu
 
 
 PARSERS = {"ratings": parse_rating_lines, "tags": parse_tag_lines, "catalogue": parse_catalogue_lines}
+
+
+def scan_feed(spark: SparkSession, path: str, feed: str, store=None) -> DataFrame:
+    """Read one delimited feed from ``path`` (a file or folder of text files) into typed rows.
+
+    Returns ``(file, line_no, ...parsed columns)`` for valid lines; malformed lines, with their
+    position, raw text and reason, go to the ``<feed>_quarantine`` table. When ``store`` (a
+    ``TableStore``) is given, both tables are published there and the typed table is returned
+    as read back.
+    """
+    lines = read_text_lines(spark, path)
+    valid, quarantine = PARSERS[feed](lines, keep=["file", "line_no"])
+    if store is None:
+        return valid
+    store.write(f"{feed}_quarantine", quarantine)
+    return store.write(feed, valid)
