@@ -99,14 +99,42 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
         return self.spark.read.parquet(path)
 
-    def write(self, name: str, df: DataFrame, partitions: int | None = None) -> DataFrame:
-        """Write ``df`` as the next version of ``name`` and return the table as read back."""
-        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+    def write(self, name: str, df: DataFrame, partitions: int | None = None,
+              version: str | None = None) -> DataFrame:
+        """Write ``df`` as the next version of ``name`` and return the table as read back.
+
+        With an explicit ``version`` (for example a micro-batch id) the write is idempotent: a
+        version that is already complete is kept and read back, and a half-written one is
+        replaced, so replaying a batch after a failure is harmless.
+        """
+        version = f"v={version}" if version else f"v={time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
         path = f"{self.root}/{name}/{version}"
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            return self.spark.read.parquet(path)
         out = df.coalesce(partitions) if partitions else df
-        out.write.mode("errorifexists").parquet(path)
+        out.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def versions(self, name: str) -> list[str]:
+        """Names of the complete versions of ``name``, oldest first."""
+        return self._versions(name)
+
+    def latest_before(self, name: str, version: str) -> DataFrame | None:
+        """The newest complete version of ``name`` older than ``version`` (None if there is none)."""
+        older = [v for v in self._versions(name) if v < f"v={version}"]
+        return self.spark.read.parquet(f"{self.root}/{name}/{older[-1]}") if older else None
+
+    def read_all_versions_before(self, name: str, version: str) -> DataFrame | None:
+        """Every complete version of ``name`` older than ``version``, unioned."""
+        older = [f"{self.root}/{name}/{v}" for v in self._versions(name) if v < f"v={version}"]
+        return self.spark.read.parquet(*older) if older else None
+
+    def read_all_versions(self, name: str) -> DataFrame | None:
+        """Every complete version of ``name`` unioned (for append-only tables written per batch)."""
+        base = f"{self.root}/{name}"
+        paths = [f"{base}/{v}" for v in self._versions(name)]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def path_for(self, name: str) -> str:
         path = f"{self.root}/{name}"
         return path
