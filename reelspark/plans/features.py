@@ -155,3 +155,21 @@ def click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return (distinct.groupBy("device", "slot")
             .agg(F.count(F.lit(1)).alias("shown"), F.sum(F.col("clicked")).cast("long").alias("clicks"))
             .withColumn("ctr", F.col("clicks") / F.col("shown")))
+
+
+# Plain-SQL statements of the impression jobs over the raw table (a view named impressions).
+
+DEDUPED_IMPRESSIONS_SQL = """
+SELECT imp_id, min(uid) AS uid, min(mid) AS mid, min(shown_at) AS shown_at, min(city) AS city,
+       min(device) AS device, min(slot) AS slot, min(features) AS features, min(clicked) AS clicked,
+       count(*) AS copies
+FROM impressions GROUP BY imp_id
+"""
+
+CLICK_RATES_SQL = """
+WITH d AS (SELECT imp_id, min(device) AS device, min(slot) AS slot, min(clicked) AS clicked
+           FROM impressions GROUP BY imp_id)
+SELECT device, slot, count(*) AS shown, CAST(sum(clicked) AS BIGINT) AS clicks,
+       CAST(sum(clicked) AS BIGINT) / count(*) AS ctr
+FROM d GROUP BY device, slot
+"""

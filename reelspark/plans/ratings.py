@@ -133,3 +133,103 @@ def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     films = ratings.groupBy(F.col("mid").alias("id")).agg(F.count(F.lit(1)).alias("rows"))
     return (users.select(F.lit("user").alias("kind"), "id", "rows")
             .unionByName(films.select(F.lit("film").alias("kind"), "id", "rows")))
+
+
+# ---------------------------------------------------------------------------------------------
+# The same results stated in plain SQL over the raw tables (views named after them), used by
+# the tests as an independent statement of what each job returns.
+
+VALID_AND_CURRENT_RATINGS_SQL = """
+WITH valid AS (
+  SELECT r.* FROM film_ratings r
+  WHERE r.score IS NOT NULL AND NOT isnan(r.score) AND r.score >= 0.5 AND r.score <= 5.0
+    AND r.score / 0.5 = floor(r.score / 0.5) AND r.rated_at IS NOT NULL
+    AND EXISTS (SELECT 1 FROM films f WHERE f.mid = r.mid)
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY uid, mid
+                               ORDER BY rated_at DESC, received_at DESC, score DESC) AS rn,
+         count(*) OVER (PARTITION BY uid, mid) AS versions
+  FROM valid
+), current AS (
+  SELECT uid, mid, score, rated_at, versions FROM ranked WHERE rn = 1
+)
+"""
+
+QUARANTINED_RATINGS_SQL = """
+SELECT uid, mid, score, rated_at, reason FROM (
+  SELECT r.uid, r.mid, r.score, r.rated_at,
+         CASE WHEN r.score IS NULL OR isnan(r.score) THEN 'null_score'
+              WHEN r.score < 0.5 OR r.score > 5.0 OR r.score / 0.5 <> floor(r.score / 0.5) THEN 'bad_score'
+              WHEN r.rated_at IS NULL THEN 'null_time'
+              WHEN NOT EXISTS (SELECT 1 FROM films f WHERE f.mid = r.mid) THEN 'unknown_film'
+         END AS reason
+  FROM film_ratings r) t
+WHERE reason IS NOT NULL
+"""
+
+CURRENT_RATINGS_SQL = VALID_AND_CURRENT_RATINGS_SQL + "SELECT uid, mid, score, rated_at, versions FROM current"
+
+FILM_RATING_STATS_SQL = VALID_AND_CURRENT_RATINGS_SQL + """
+SELECT mid, count(*) AS raters, avg(score) AS mean_score, stddev_samp(score) AS stddev,
+       avg(CASE WHEN score >= 4.0 THEN 1.0 ELSE 0.0 END) AS share_high
+FROM current GROUP BY mid
+"""
+
+USER_ACTIVITY_SQL = VALID_AND_CURRENT_RATINGS_SQL + """
+SELECT uid, count(*) AS films, avg(score) AS mean_score, min(rated_at) AS first_at, max(rated_at) AS last_at
+FROM current GROUP BY uid
+"""
+
+USER_TOP_RATED_SQL = VALID_AND_CURRENT_RATINGS_SQL + """
+SELECT uid, rank, mid, score FROM (
+  SELECT uid, mid, score,
+         CAST(row_number() OVER (PARTITION BY uid ORDER BY score DESC, rated_at DESC, mid) AS INTEGER) AS rank
+  FROM current) t
+WHERE rank <= 20
+"""
+
+GENRE_POPULARITY_SQL = VALID_AND_CURRENT_RATINGS_SQL + r"""
+, cleaned AS (
+  SELECT mid,
+         nullif(regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS name,
+         nullif(regexp_replace(genres, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS genres,
+         nullif(regexp_replace(descri, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS descri,
+         nullif(regexp_replace(timelong, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS timelong,
+         nullif(regexp_replace(issue, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS issue,
+         nullif(regexp_replace(shoot, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS shoot,
+         nullif(regexp_replace(language, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS language,
+         nullif(regexp_replace(actors, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS actors,
+         nullif(regexp_replace(directors, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS directors
+  FROM films
+), merged AS (
+  SELECT mid, genres FROM (
+    SELECT *, row_number() OVER (PARTITION BY mid ORDER BY name NULLS FIRST, genres NULLS FIRST,
+             descri NULLS FIRST, timelong NULLS FIRST, issue NULLS FIRST, shoot NULLS FIRST,
+             language NULLS FIRST, actors NULLS FIRST, directors NULLS FIRST) AS rn
+    FROM cleaned) t WHERE rn = 1
+), film_genres AS (
+  SELECT DISTINCT mid, lower(regexp_replace(g, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS genre
+  FROM (SELECT mid, unnest(string_split(genres, '|')) AS g FROM merged WHERE genres IS NOT NULL) s
+), per_film AS (
+  SELECT mid, count(*) AS n, sum(score) AS s FROM current GROUP BY mid
+)
+SELECT genre, count(*) AS films, sum(n) AS ratings, sum(s) / sum(n) AS mean_score
+FROM film_genres JOIN per_film USING (mid)
+WHERE genre <> ''
+GROUP BY genre
+"""
+
+LATE_RATINGS_SQL = """
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS DATE) AS day,
+       count(*) AS arrived,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(rated_at) > 86400000000) AS late,
+       CAST(floor(max(epoch_us(received_at) - epoch_us(rated_at)) / 1000000) AS BIGINT) AS max_delay_s
+FROM film_ratings WHERE rated_at IS NOT NULL
+GROUP BY 1
+"""
+
+DISTINCT_RATING_IDS_SQL = """
+SELECT 'user' AS kind, uid AS id, count(*) AS rows FROM film_ratings GROUP BY uid
+UNION ALL
+SELECT 'film' AS kind, mid AS id, count(*) AS rows FROM film_ratings GROUP BY mid
+"""
