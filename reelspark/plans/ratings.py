@@ -84,17 +84,36 @@ def user_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.select("uid", F.size("recs").cast("int").alias("n"), "recs")
 
 
+def film_genres(merged_films: DataFrame) -> DataFrame:
+    """``(mid, genre)``: pipe-separated genres trimmed and lower-cased, empty pieces dropped,
+    each genre once per film."""
+    return (merged_films.select("mid", F.explode(F.split("genres", r"\|", -1)).alias("g"))
+            .select("mid", F.lower(strip_controls("g")).alias("genre"))
+            .where(F.col("genre") != "")
+            .distinct())
+
+
+def genre_top_films(spark: SparkSession, data_dir: str, k: int = 10, min_raters: int = 5) -> DataFrame:
+    """Best-rated films of each genre: the fallback list for users with no history.
+
+    Films need ``min_raters`` current ratings; ranked by mean score, then raters (both
+    descending), then film id. Per-film statistics are one row per film before the join, and
+    the per-genre cut is a top-k window that Spark limits per task before the shuffle.
+    """
+    genres = film_genres(merge_films(load_films(spark, data_dir)))
+    stats = R.film_rating_stats(current_ratings_table(spark, data_dir)).where(F.col("raters") >= min_raters)
+    ranked = top_k(genres.join(stats, "mid"), "genre",
+                   [F.col("mean_score").desc(), F.col("raters").desc(), F.col("mid")], k)
+    return ranked.select("genre", F.col("rank").cast("int"), "mid", "raters", "mean_score")
+
+
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per genre: distinct films, ratings and mean score; a film counts once per genre.
 
     Genres are exploded on the (small) catalogue side first, then joined to per-film rating
     sums, so the rating table is aggregated to one row per film before any join.
     """
-    films = merge_films(load_films(spark, data_dir))
-    genres = (films.select("mid", F.explode(F.split("genres", r"\|", -1)).alias("g"))
-              .select("mid", F.lower(strip_controls("g")).alias("genre"))
-              .where(F.col("genre") != "")
-              .distinct())
+    genres = film_genres(merge_films(load_films(spark, data_dir)))
     per_film = (current_ratings_table(spark, data_dir).groupBy("mid")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")))
     return (genres.join(per_film, "mid")
@@ -188,7 +207,7 @@ SELECT uid, rank, mid, score FROM (
 WHERE rank <= 20
 """
 
-GENRE_POPULARITY_SQL = VALID_AND_CURRENT_RATINGS_SQL + r"""
+_FILM_GENRES_CTE = r"""
 , cleaned AS (
   SELECT mid,
          nullif(regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS name,
@@ -210,7 +229,11 @@ GENRE_POPULARITY_SQL = VALID_AND_CURRENT_RATINGS_SQL + r"""
 ), film_genres AS (
   SELECT DISTINCT mid, lower(regexp_replace(g, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS genre
   FROM (SELECT mid, unnest(string_split(genres, '|')) AS g FROM merged WHERE genres IS NOT NULL) s
-), per_film AS (
+)
+"""
+
+GENRE_POPULARITY_SQL = VALID_AND_CURRENT_RATINGS_SQL + _FILM_GENRES_CTE + """
+, per_film AS (
   SELECT mid, count(*) AS n, sum(score) AS s FROM current GROUP BY mid
 )
 SELECT genre, count(*) AS films, sum(n) AS ratings, sum(s) / sum(n) AS mean_score
@@ -219,6 +242,17 @@ WHERE genre <> ''
 GROUP BY genre
 """
 
+GENRE_TOP_FILMS_SQL = VALID_AND_CURRENT_RATINGS_SQL + _FILM_GENRES_CTE + """
+, stats AS (
+  SELECT mid, count(*) AS raters, avg(score) AS mean_score FROM current GROUP BY mid HAVING count(*) >= 5
+)
+SELECT genre, rank, mid, raters, mean_score FROM (
+  SELECT genre, mid, raters, mean_score,
+         CAST(row_number() OVER (PARTITION BY genre ORDER BY mean_score DESC, raters DESC, mid) AS INTEGER) AS rank
+  FROM film_genres JOIN stats USING (mid) WHERE genre <> '') t
+WHERE rank <= 10
+"""
+
 LATE_RATINGS_SQL = """
 SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS DATE) AS day,
        count(*) AS arrived,

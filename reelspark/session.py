@@ -9,7 +9,6 @@ that a session with no such setting (a laptop or a unit test) gets a scratch fol
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import time
 import uuid
@@ -157,8 +156,3 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
             st = files.next()
             parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
-
-
-def local_scratch() -> str:
-    """A new scratch folder for local runs (tests, benchmarks)."""
-    return tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
