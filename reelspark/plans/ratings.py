@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.text import strip_controls
 from reelspark.operators import ratings as R
 from reelspark.operators.catalogue import merge_films
+from reelspark.operators.joins import maybe_broadcast
 from reelspark.operators.ranking import ranked_list, top_k
 from reelspark.session import TableStore
 from reelspark.sources.tables import read_table
@@ -107,6 +108,24 @@ def genre_top_films(spark: SparkSession, data_dir: str, k: int = 10, min_raters:
     return ranked.select("genre", F.col("rank").cast("int"), "mid", "raters", "mean_score")
 
 
+def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current ratings per genre: ratings, mean score and share of the user's rated
+    films that have genres (a film counts once per listed genre, so shares may sum above 1).
+
+    The genre table joins the ratings by film id; it is broadcast when its measured size allows,
+    and otherwise adaptive execution splits the hot film's partition of the shuffle join.
+    """
+    genres = film_genres(merge_films(load_films(spark, data_dir)))
+    current = current_ratings_table(spark, data_dir).select("uid", "mid", "score")
+    rated = current.join(maybe_broadcast(genres), "mid")
+    per_genre = rated.groupBy("uid", "genre").agg(F.count(F.lit(1)).alias("ratings"),
+                                                  F.avg("score").alias("mean_score"))
+    with_genres = (current.join(maybe_broadcast(genres.select("mid").distinct()), "mid", "left_semi")
+                   .groupBy("uid").agg(F.count(F.lit(1)).alias("_films")))
+    return (per_genre.join(with_genres, "uid")
+            .select("uid", "genre", "ratings", "mean_score", (F.col("ratings") / F.col("_films")).alias("share")))
+
+
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings per genre: distinct films, ratings and mean score; a film counts once per genre.
 
@@ -253,6 +272,17 @@ SELECT genre, rank, mid, raters, mean_score FROM (
 WHERE rank <= 10
 """
 
+USER_GENRE_PROFILE_SQL = VALID_AND_CURRENT_RATINGS_SQL + _FILM_GENRES_CTE + """
+, rated AS (
+  SELECT c.uid, c.mid, c.score, g.genre FROM current c JOIN film_genres g USING (mid) WHERE g.genre <> ''
+), films_with_genres AS (
+  SELECT uid, count(DISTINCT mid) AS n FROM rated GROUP BY uid
+)
+SELECT uid, genre, count(*) AS ratings, avg(score) AS mean_score, count(*) / any_value(n) AS share
+FROM rated JOIN films_with_genres USING (uid)
+GROUP BY uid, genre
+"""
+
 LATE_RATINGS_SQL = """
 SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS DATE) AS day,
        count(*) AS arrived,

@@ -15,6 +15,7 @@ CASES = [
     (ratings.user_top_rated, ratings.USER_TOP_RATED_SQL),
     (ratings.genre_popularity, ratings.GENRE_POPULARITY_SQL),
     (ratings.genre_top_films, ratings.GENRE_TOP_FILMS_SQL),
+    (ratings.user_genre_profile, ratings.USER_GENRE_PROFILE_SQL),
     (ratings.late_ratings, ratings.LATE_RATINGS_SQL),
     (ratings.distinct_ids, ratings.DISTINCT_RATING_IDS_SQL),
     (features.impressions_dedupe, features.DEDUPED_IMPRESSIONS_SQL),
