@@ -16,7 +16,7 @@ from reelspark.operators import factors as M
 from reelspark.operators.ranking import ranked_list
 from reelspark.operators.similarity import dense_cosine_neighbours
 from reelspark.plans.ratings import current_ratings_table, load_ratings
-from reelspark.session import TableStore, checkpoint_root, input_fingerprint, path_exists
+from reelspark.session import TableStore, checkpoint_root, input_fingerprint, save_model, saved_model_path
 from reelspark.sources.tables import read_table
 
 TOP_K = 20
@@ -33,14 +33,13 @@ def _inputs(data_dir: str) -> list[str]:
 def rating_model(spark: SparkSession, data_dir: str) -> ALSModel:
     """The factor model trained on the current ratings of ``data_dir`` (fitted once, then reused)."""
     digest = input_fingerprint(spark, _inputs(data_dir))
-    path = f"{checkpoint_root(spark)}/reelspark/models/rating-model-r{M.RANK}-{digest}"
-    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
+    folder = f"{checkpoint_root(spark)}/reelspark/models/rating-model-r{M.RANK}-{digest}"
+    path = saved_model_path(spark, folder)
+    if path is not None:
         return ALSModel.load(path)
     train = current_ratings_table(spark, data_dir)
     M.check_int_ids(train)
-    model = M.fit_rating_model(train)
-    model.write().overwrite().save(path)
-    return ALSModel.load(path)
+    return ALSModel.load(save_model(M.fit_rating_model(train), folder))
 
 
 def als_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from reelspark.functions.text import normalize_tag, strip_controls, whitespace_t
 from reelspark.operators.catalogue import film_conflicts, merge_films
 from reelspark.operators.textfeatures import (count_terms_per_row, fit_word_vectors, top_terms_of_lists,
                                               word_vector_table)
-from reelspark.session import TableStore, checkpoint_root, input_fingerprint, path_exists
+from reelspark.session import TableStore, checkpoint_root, input_fingerprint, save_model, saved_model_path
 from reelspark.sources.tables import read_table
 
 VOCAB_SIZE = 5
@@ -75,13 +75,13 @@ def count_vectors_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _word_model(spark: SparkSession, data_dir: str) -> Word2VecModel:
     """Skip-gram model of the descriptions, fitted once per input snapshot and kept."""
     digest = input_fingerprint(spark, [f"{data_dir.rstrip('/')}/films.parquet"])
-    path = f"{checkpoint_root(spark)}/reelspark/models/word-vectors-{WORD_VECTOR_SIZE}-{digest}"
-    if path_exists(spark, f"{path}/metadata/_SUCCESS"):
+    folder = f"{checkpoint_root(spark)}/reelspark/models/word-vectors-{WORD_VECTOR_SIZE}-{digest}"
+    path = saved_model_path(spark, folder)
+    if path is not None:
         return Word2VecModel.load(path)
     docs = description_tokens(load_films(spark, data_dir), drop_empty=True)
     model = fit_word_vectors(docs, "tokens", vector_size=WORD_VECTOR_SIZE)
-    model.write().overwrite().save(path)
-    return Word2VecModel.load(path)
+    return Word2VecModel.load(save_model(model, folder))
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

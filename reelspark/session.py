@@ -66,9 +66,12 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 class TableStore:
     """Versioned parquet tables under one root folder.
 
-    Every write goes to a new version folder; a version becomes visible once Spark's job commit
-    has written its ``_SUCCESS`` marker, so readers always see a complete table, including while a
-    merge is writing the next version. The current version is the newest complete one.
+    Every write goes to a fresh attempt folder inside a version folder
+    (``<root>/<name>/v=<version>/a=<attempt>``). A version is complete once one of its attempts
+    carries Spark's ``_SUCCESS`` commit marker, so readers always see a complete table, including
+    while a merge is writing the next version. The current version is the newest complete one.
+    Nothing is ever overwritten or removed: a half-written attempt left by a lost job stays where
+    it is and is simply never read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -79,15 +82,27 @@ class TableStore:
     def for_run(cls, spark: SparkSession, job: str) -> "TableStore":
         return cls(spark, run_folder(spark, job))
 
-    def _versions(self, name: str) -> list[str]:
+    def _complete_attempt(self, version_path: str) -> str | None:
+        for attempt in list_dirs(self.spark, version_path):
+            path = f"{version_path}/{attempt}"
+            if attempt.startswith("a=") and path_exists(self.spark, f"{path}/_SUCCESS"):
+                return path
+        return None
+
+    def _complete(self, name: str) -> list[tuple[str, str]]:
+        """``(version, attempt path)`` of every complete version of ``name``, oldest first."""
         base = f"{self.root}/{name}"
-        done = [v for v in list_dirs(self.spark, base) if v.startswith("v=")
-                and path_exists(self.spark, f"{base}/{v}/_SUCCESS")]
-        return sorted(done)
+        out = []
+        for v in list_dirs(self.spark, base):
+            if v.startswith("v="):
+                path = self._complete_attempt(f"{base}/{v}")
+                if path is not None:
+                    out.append((v, path))
+        return out
 
     def current_path(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return f"{self.root}/{name}/{versions[-1]}" if versions else None
+        done = self._complete(name)
+        return done[-1][1] if done else None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -103,35 +118,36 @@ class TableStore:
         """Write ``df`` as the next version of ``name`` and return the table as read back.
 
         With an explicit ``version`` (for example a micro-batch id) the write is idempotent: a
-        version that is already complete is kept and read back, and a half-written one is
-        replaced, so replaying a batch after a failure is harmless.
+        version that is already complete is kept and read back, so replaying a batch after a
+        failure is harmless.
         """
         version = f"v={version}" if version else f"v={time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
-        path = f"{self.root}/{name}/{version}"
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
-            return self.spark.read.parquet(path)
+        version_path = f"{self.root}/{name}/{version}"
+        done = self._complete_attempt(version_path)
+        if done is not None:
+            return self.spark.read.parquet(done)
+        path = f"{version_path}/a={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         out = df.coalesce(partitions) if partitions else df
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def versions(self, name: str) -> list[str]:
         """Names of the complete versions of ``name``, oldest first."""
-        return self._versions(name)
+        return [v for v, _ in self._complete(name)]
 
     def latest_before(self, name: str, version: str) -> DataFrame | None:
         """The newest complete version of ``name`` older than ``version`` (None if there is none)."""
-        older = [v for v in self._versions(name) if v < f"v={version}"]
-        return self.spark.read.parquet(f"{self.root}/{name}/{older[-1]}") if older else None
+        older = [p for v, p in self._complete(name) if v < f"v={version}"]
+        return self.spark.read.parquet(older[-1]) if older else None
 
     def read_all_versions_before(self, name: str, version: str) -> DataFrame | None:
         """Every complete version of ``name`` older than ``version``, unioned."""
-        older = [f"{self.root}/{name}/{v}" for v in self._versions(name) if v < f"v={version}"]
+        older = [p for v, p in self._complete(name) if v < f"v={version}"]
         return self.spark.read.parquet(*older) if older else None
 
     def read_all_versions(self, name: str) -> DataFrame | None:
         """Every complete version of ``name`` unioned (for append-only tables written per batch)."""
-        base = f"{self.root}/{name}"
-        paths = [f"{base}/{v}" for v in self._versions(name)]
+        paths = [p for _, p in self._complete(name)]
         return self.spark.read.parquet(*paths) if paths else None
 
     def path_for(self, name: str) -> str:
@@ -139,6 +155,23 @@ class TableStore:
         return path
 
 
+def saved_model_path(spark: SparkSession, folder: str) -> str | None:
+    """A completely saved ML model under ``folder`` (an attempt whose metadata was committed)."""
+    for attempt in list_dirs(spark, folder):
+        path = f"{folder}/{attempt}"
+        if attempt.startswith("a=") and path_exists(spark, f"{path}/metadata/_SUCCESS"):
+            return path
+    return None
+
+
+def save_model(model, folder: str) -> str:
+    """Save an ML model to a fresh attempt folder under ``folder`` and return its path; an
+    earlier, half-written attempt is left alone and never loaded."""
+    path = f"{folder.rstrip('/')}/a={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(path)
+    return path
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the files under ``paths`` (names, sizes, modification times).
 
