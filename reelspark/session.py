@@ -145,6 +145,13 @@ class TableStore:
         older = [p for v, p in self._complete(name) if v < f"v={version}"]
         return self.spark.read.parquet(*older) if older else None
 
+    def read_versions_between(self, name: str, after: str | None, before: str) -> DataFrame | None:
+        """Complete versions of ``name`` newer than ``after`` (None: from the first) and older than
+        ``before``, unioned."""
+        lo = f"v={after}" if after is not None else ""
+        paths = [p for v, p in self._complete(name) if lo < v < f"v={before}"]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def read_all_versions(self, name: str) -> DataFrame | None:
         """Every complete version of ``name`` unioned (for append-only tables written per batch)."""
         paths = [p for _, p in self._complete(name)]
