@@ -1,4 +1,4 @@
-"""Rating hygiene: rejection reasons, and the laws of the current-ratings fold."""
+"""Rating hygiene: rejection reasons, and the laws of the current-ratings fold (ratings made up for the test)."""
 
 from __future__ import annotations
 

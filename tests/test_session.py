@@ -9,7 +9,7 @@ from reelspark.session import TableStore
 
 def test_replay_and_half_written_attempts(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "tables"))
-    # A lost job left an attempt without its commit marker.
+    # A lost job left an attempt without its commit marker (a corrupt file made up for the test).
     partial = tmp_path / "tables" / "t" / "v=000000000001" / "a=0-partial"
     partial.mkdir(parents=True)
     (partial / "part-0.parquet").write_bytes(b"not a finished file")
