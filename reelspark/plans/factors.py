@@ -126,3 +126,16 @@ def candidate_grid(spark: SparkSession, data_dir: str, film_count: int = 100) ->
     rated = rows.distinct().withColumn("rated", F.lit(True))
     return (grid.join(rated, ["uid", "mid"], "left")
             .select("uid", "mid", F.coalesce("rated", F.lit(False)).alias("rated")))
+
+
+# The candidate grid stated in plain SQL over the raw table (a view named film_ratings), for
+# the default film set of the 100 smallest rated film ids.
+
+CANDIDATE_GRID_SQL = """
+WITH films AS (SELECT DISTINCT mid FROM film_ratings ORDER BY mid LIMIT 100),
+     picked AS (SELECT r.uid, r.mid FROM film_ratings r JOIN films USING (mid)),
+     users AS (SELECT DISTINCT uid FROM picked),
+     rated AS (SELECT DISTINCT uid, mid FROM picked)
+SELECT u.uid, f.mid, (r.uid IS NOT NULL) AS rated
+FROM users u CROSS JOIN films f LEFT JOIN rated r ON r.uid = u.uid AND r.mid = f.mid
+"""

@@ -115,3 +115,30 @@ def tags_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return (cleaned.groupBy("mid", "tag")
             .agg(F.count_distinct("uid").alias("users"), F.count(F.lit(1)).alias("uses"),
                  F.min("tagged_at").alias("first_at"), F.max("tagged_at").alias("last_at")))
+
+
+# The catalogue merge stated in plain SQL over the raw table (a view named films).
+
+MERGED_FILMS_SQL = r"""
+WITH cleaned AS (
+  SELECT mid,
+         nullif(regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS name,
+         nullif(regexp_replace(descri, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS descri,
+         nullif(regexp_replace(timelong, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS timelong,
+         nullif(regexp_replace(issue, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS issue,
+         nullif(regexp_replace(shoot, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS shoot,
+         nullif(regexp_replace(language, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS language,
+         nullif(regexp_replace(genres, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS genres,
+         nullif(regexp_replace(actors, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS actors,
+         nullif(regexp_replace(directors, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS directors
+  FROM films
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY mid ORDER BY name NULLS FIRST, genres NULLS FIRST,
+           descri NULLS FIRST, timelong NULLS FIRST, issue NULLS FIRST, shoot NULLS FIRST,
+           language NULLS FIRST, actors NULLS FIRST, directors NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY mid) AS copies
+  FROM cleaned
+)
+SELECT mid, name, descri, timelong, issue, shoot, language, genres, actors, directors, copies
+FROM ranked WHERE rn = 1
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reelspark.plans import features, ratings
+from reelspark.plans import factors, features, ratings, text
 from sqlcheck import assert_same
 
 CASES = [
@@ -20,6 +20,8 @@ CASES = [
     (ratings.distinct_ids, ratings.DISTINCT_RATING_IDS_SQL),
     (features.impressions_dedupe, features.DEDUPED_IMPRESSIONS_SQL),
     (features.click_rates, features.CLICK_RATES_SQL),
+    (text.catalogue_merge, text.MERGED_FILMS_SQL),
+    (factors.candidate_grid, factors.CANDIDATE_GRID_SQL),
 ]
 
 
