@@ -117,9 +117,9 @@ def tags_clean(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("tagged_at").alias("first_at"), F.max("tagged_at").alias("last_at")))
 
 
-# The catalogue merge stated in plain SQL over the raw table (a view named films).
+# The catalogue jobs stated in plain SQL over the raw table (a view named films).
 
-MERGED_FILMS_SQL = r"""
+_CLEANED_FILMS_CTE = r"""
 WITH cleaned AS (
   SELECT mid,
          nullif(regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS name,
@@ -132,7 +132,11 @@ WITH cleaned AS (
          nullif(regexp_replace(actors, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS actors,
          nullif(regexp_replace(directors, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS directors
   FROM films
-), ranked AS (
+)
+"""
+
+MERGED_FILMS_SQL = _CLEANED_FILMS_CTE + """
+, ranked AS (
   SELECT *, row_number() OVER (PARTITION BY mid ORDER BY name NULLS FIRST, genres NULLS FIRST,
            descri NULLS FIRST, timelong NULLS FIRST, issue NULLS FIRST, shoot NULLS FIRST,
            language NULLS FIRST, actors NULLS FIRST, directors NULLS FIRST) AS rn,
@@ -142,3 +146,22 @@ WITH cleaned AS (
 SELECT mid, name, descri, timelong, issue, shoot, language, genres, actors, directors, copies
 FROM ranked WHERE rn = 1
 """
+
+CATALOGUE_CONFLICTS_SQL = _CLEANED_FILMS_CTE + """
+SELECT mid, copies, variants, fields FROM (
+  SELECT mid, count(*) AS copies,
+         count(DISTINCT row(name, descri, timelong, issue, shoot, language, genres, actors, directors)) AS variants,
+         list_sort(list_distinct([
+    CASE WHEN min(name) <> max(name) OR (count(name) > 0 AND count(name) < count(*)) THEN 'name' END,
+    CASE WHEN min(descri) <> max(descri) OR (count(descri) > 0 AND count(descri) < count(*)) THEN 'descri' END,
+    CASE WHEN min(timelong) <> max(timelong) OR (count(timelong) > 0 AND count(timelong) < count(*)) THEN 'timelong' END,
+    CASE WHEN min(issue) <> max(issue) OR (count(issue) > 0 AND count(issue) < count(*)) THEN 'issue' END,
+    CASE WHEN min(shoot) <> max(shoot) OR (count(shoot) > 0 AND count(shoot) < count(*)) THEN 'shoot' END,
+    CASE WHEN min(language) <> max(language) OR (count(language) > 0 AND count(language) < count(*)) THEN 'language' END,
+    CASE WHEN min(genres) <> max(genres) OR (count(genres) > 0 AND count(genres) < count(*)) THEN 'genres' END,
+    CASE WHEN min(actors) <> max(actors) OR (count(actors) > 0 AND count(actors) < count(*)) THEN 'actors' END,
+    CASE WHEN min(directors) <> max(directors) OR (count(directors) > 0 AND count(directors) < count(*)) THEN 'directors' END
+         ])) AS fields
+  FROM cleaned GROUP BY mid) t
+WHERE copies > 1 AND variants > 1
+"""

@@ -21,6 +21,7 @@ CASES = [
     (features.impressions_dedupe, features.DEDUPED_IMPRESSIONS_SQL),
     (features.click_rates, features.CLICK_RATES_SQL),
     (text.catalogue_merge, text.MERGED_FILMS_SQL),
+    (text.catalogue_conflicts, text.CATALOGUE_CONFLICTS_SQL),
     (factors.candidate_grid, factors.CANDIDATE_GRID_SQL),
 ]
 
