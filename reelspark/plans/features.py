@@ -173,3 +173,37 @@ SELECT device, slot, count(*) AS shown, CAST(sum(clicked) AS BIGINT) AS clicks,
        CAST(sum(clicked) AS BIGINT) / count(*) AS ctr
 FROM d GROUP BY device, slot
 """
+
+_CITY_DICTIONARY_CTE = """
+WITH freq AS (SELECT city, count(*) AS n FROM impressions WHERE city IS NOT NULL GROUP BY city),
+     dictionary AS (SELECT city, n, row_number() OVER (ORDER BY n DESC, city) - 1 AS idx FROM freq)
+"""
+
+CITY_INDEX_SQL = _CITY_DICTIONARY_CTE + """
+SELECT i.imp_id, i.city, CAST(d.idx AS DOUBLE) AS city_index
+FROM impressions i JOIN dictionary d ON i.city = d.city
+"""
+
+CITY_DICTIONARY_SQL = _CITY_DICTIONARY_CTE + """
+SELECT CAST(idx AS INTEGER) AS idx, city AS label, n AS freq FROM dictionary
+"""
+
+CITY_DECODED_SQL = _CITY_DICTIONARY_CTE + """
+SELECT i.imp_id, CAST(d.idx AS DOUBLE) AS city_index, d.city AS city_decoded
+FROM impressions i JOIN dictionary d ON i.city = d.city
+"""
+
+TRAIN_TEST_PARTS_SQL = """
+SELECT imp_id,
+       CASE WHEN CAST('0x' || substr(md5('10:' || CAST(imp_id AS VARCHAR)), 1, 8) AS UBIGINT) % 100 < 20
+            THEN 'test' ELSE 'train' END AS part
+FROM impressions
+"""
+
+FIXED_RULE_ACCURACY_SQL = """
+SELECT count(*) AS rows,
+       count(*) FILTER (WHERE (CASE WHEN slot <= 2 AND device = 'tv' THEN 1.0 ELSE 0.0 END) = clicked) AS correct,
+       count(*) FILTER (WHERE (CASE WHEN slot <= 2 AND device = 'tv' THEN 1.0 ELSE 0.0 END) = clicked)
+         / count(*) AS accuracy
+FROM impressions
+"""

@@ -20,6 +20,11 @@ CASES = [
     (ratings.distinct_ids, ratings.DISTINCT_RATING_IDS_SQL),
     (features.impressions_dedupe, features.DEDUPED_IMPRESSIONS_SQL),
     (features.click_rates, features.CLICK_RATES_SQL),
+    (features.string_index, features.CITY_INDEX_SQL),
+    (features.label_dictionary, features.CITY_DICTIONARY_SQL),
+    (features.index_to_string, features.CITY_DECODED_SQL),
+    (features.train_test_split, features.TRAIN_TEST_PARTS_SQL),
+    (features.classifier_accuracy, features.FIXED_RULE_ACCURACY_SQL),
     (text.catalogue_merge, text.MERGED_FILMS_SQL),
     (text.catalogue_conflicts, text.CATALOGUE_CONFLICTS_SQL),
     (factors.candidate_grid, factors.CANDIDATE_GRID_SQL),
