@@ -207,3 +207,42 @@ SELECT count(*) AS rows,
          / count(*) AS accuracy
 FROM impressions
 """
+
+ASSEMBLED_FEATURES_SQL = """
+SELECT imp_id, list_concat([CAST(slot AS DOUBLE), clicked], features) AS vector
+FROM impressions WHERE features IS NOT NULL
+"""
+
+_FEATURE_CELLS_CTE = """
+WITH kept AS (SELECT imp_id, features, row_number() OVER () AS rid FROM impressions WHERE features IS NOT NULL),
+     cells AS (SELECT rid, imp_id, generate_subscripts(features, 1) AS j, unnest(features) AS x FROM kept)
+"""
+
+MINMAX_SCALED_SQL = _FEATURE_CELLS_CTE + """
+, stats AS (SELECT j, min(x) AS lo, max(x) AS hi FROM cells GROUP BY j)
+SELECT imp_id, list(CASE WHEN hi = lo THEN 0.5 ELSE (x - lo) / (hi - lo) END ORDER BY j) AS scaled
+FROM cells JOIN stats USING (j) GROUP BY rid, imp_id
+"""
+
+STANDARD_SCALED_SQL = _FEATURE_CELLS_CTE + """
+, stats AS (SELECT j, avg(x) AS m, stddev_samp(x) AS s FROM cells GROUP BY j)
+SELECT imp_id, list(CASE WHEN s = 0 OR s IS NULL THEN 0.0 ELSE (x - m) / s END ORDER BY j) AS scaled
+FROM cells JOIN stats USING (j) GROUP BY rid, imp_id
+"""
+
+CITY_ONE_HOT_SQL = _CITY_DICTIONARY_CTE + """
+SELECT i.imp_id, i.city, CAST((SELECT count(*) FROM freq) AS INTEGER) AS size, CAST(d.idx AS INTEGER) AS hot
+FROM impressions i JOIN dictionary d ON i.city = d.city
+"""
+
+DEVICE_SLOT_ONE_HOT_SQL = """
+WITH freq AS (SELECT device, count(*) AS n FROM impressions WHERE device IS NOT NULL GROUP BY device),
+     dictionary AS (SELECT device, row_number() OVER (ORDER BY n DESC, device) - 1 AS idx FROM freq),
+     sizes AS (SELECT (SELECT max(idx) FROM dictionary) AS device_size,
+                      (SELECT max(slot) - 1 FROM impressions) AS slot_size)
+SELECT i.imp_id, CAST(z.device_size AS INTEGER) AS device_size,
+       CAST(CASE WHEN d.idx < z.device_size THEN d.idx END AS INTEGER) AS device_hot,
+       CAST(z.slot_size AS INTEGER) AS slot_size,
+       CAST(CASE WHEN i.slot - 1 < z.slot_size THEN i.slot - 1 END AS INTEGER) AS slot_hot
+FROM impressions i JOIN dictionary d ON i.device = d.device CROSS JOIN sizes z
+"""

@@ -25,6 +25,11 @@ CASES = [
     (features.index_to_string, features.CITY_DECODED_SQL),
     (features.train_test_split, features.TRAIN_TEST_PARTS_SQL),
     (features.classifier_accuracy, features.FIXED_RULE_ACCURACY_SQL),
+    (features.assemble_features, features.ASSEMBLED_FEATURES_SQL),
+    (features.minmax_scale, features.MINMAX_SCALED_SQL),
+    (features.standard_scale, features.STANDARD_SCALED_SQL),
+    (features.one_hot_full, features.CITY_ONE_HOT_SQL),
+    (features.one_hot_multi, features.DEVICE_SLOT_ONE_HOT_SQL),
     (text.catalogue_merge, text.MERGED_FILMS_SQL),
     (text.catalogue_conflicts, text.CATALOGUE_CONFLICTS_SQL),
     (factors.candidate_grid, factors.CANDIDATE_GRID_SQL),
