@@ -283,6 +283,11 @@ FROM rated JOIN films_with_genres USING (uid)
 GROUP BY uid, genre
 """
 
+USER_RATING_LISTS_SQL = VALID_AND_CURRENT_RATINGS_SQL + """
+SELECT uid, CAST(count(*) AS INTEGER) AS n, list({'mid': mid, 'score': score} ORDER BY score DESC, mid) AS recs
+FROM current GROUP BY uid
+"""
+
 LATE_RATINGS_SQL = """
 SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS DATE) AS day,
        count(*) AS arrived,

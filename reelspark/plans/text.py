@@ -165,3 +165,17 @@ SELECT mid, copies, variants, fields FROM (
   FROM cleaned GROUP BY mid) t
 WHERE copies > 1 AND variants > 1
 """
+
+FIXED_VOCABULARY_COUNTS_SQL = r"""
+WITH terms AS (
+  SELECT mid, lower(regexp_replace(tag, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS term
+  FROM film_tags WHERE tag IS NOT NULL
+), vocabulary AS (
+  SELECT term, row_number() OVER (ORDER BY n DESC, term) - 1 AS term_index
+  FROM (SELECT term, count(*) AS n FROM terms GROUP BY term) t
+  ORDER BY n DESC, term LIMIT 3
+)
+SELECT t.mid, CAST(v.term_index AS INTEGER) AS term_index, t.term, CAST(count(*) AS DOUBLE) AS count
+FROM terms t JOIN vocabulary v ON t.term = v.term
+GROUP BY t.mid, v.term_index, t.term
+"""

@@ -26,6 +26,8 @@ def norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     return v

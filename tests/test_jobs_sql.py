@@ -31,6 +31,8 @@ CASES = [
     (features.one_hot_full, features.CITY_ONE_HOT_SQL),
     (features.one_hot_multi, features.DEVICE_SLOT_ONE_HOT_SQL),
     (text.catalogue_merge, text.MERGED_FILMS_SQL),
+    (text.count_vectors_fixed, text.FIXED_VOCABULARY_COUNTS_SQL),
+    (ratings.user_rating_lists, ratings.USER_RATING_LISTS_SQL),
     (text.catalogue_conflicts, text.CATALOGUE_CONFLICTS_SQL),
     (factors.candidate_grid, factors.CANDIDATE_GRID_SQL),
 ]
