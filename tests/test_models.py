@@ -58,3 +58,10 @@ def test_click_model_reports_auc(spark, small_dir):
     assert row["test_rows"] > 0
     assert 0.0 <= row["auc"] <= 1.0
     assert 0.0 <= row["base_rate"] <= 1.0
+
+
+def test_word_vectors_differ_across_frequent_words(spark, small_dir):
+    from reelspark.plans import text
+    vectors = text.word_vectors(spark, small_dir)
+    assert vectors.count() > 1
+    assert vectors.select("vector").distinct().count() > 1
