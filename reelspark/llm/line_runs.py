@@ -30,8 +30,9 @@ def copied_blocks(lines: DataFrame, store: TableStore) -> DataFrame:
     while True:
         # Most lines occur once. They end here, before the join with the lines themselves.
         place = F.struct("doc_id", "row", "line")
-        intervals = (lines.groupBy("rank").agg(F.count("*").alias("members"), F.min(place).alias("first"))
-                     .where("members > 1").drop("members"))
+        # As a table of their own they can be joined in any way, and a very frequent line is split.
+        intervals = store.write("intervals", lines.groupBy("rank").agg(
+            F.count("*").alias("members"), F.min(place).alias("first")).where("members > 1").drop("members"))
         shared = store.write("shared", lines.join(intervals, "rank").select(
             "doc_id", "row", "line", "rank", (F.struct("doc_id", "row", "line") != F.col("first")).alias("copy")))
         blocks = shared.where("copy").select("row", "line", F.lit(length).alias("length"))
