@@ -81,15 +81,16 @@ def without_copied_runs(docs: DataFrame, min_words: int = 50) -> DataFrame:
     blocks = copied_blocks(lines.drop("words"), store)
     runs = maybe_broadcast(store.write("runs", copied_runs(blocks, lines.select("row", "line", "words"), min_words)),
                            max_rows=BROADCAST_RUNS)
-    cut = F.array_join(F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("lines", at)), "\n")
-    changed = F.col("lines").isNotNull()
-    out = (kept.join(runs, kept[number] == runs["row"], "left")
+    runs = runs.select(F.col("row").alias("_cut_row"), F.col("lines").alias("_cut_lines"))
+    cut = F.array_join(F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("_cut_lines", at)), "\n")
+    changed = F.col("_cut_lines").isNotNull()
+    out = (kept.join(runs, kept[number] == runs["_cut_row"], "left")
            .withColumn("text", F.when(changed, cut).otherwise(F.col("text")))
-           .withColumn("removed_lines", F.coalesce(F.size("lines"), F.lit(0))))
+           .withColumn("removed_lines", F.coalesce(F.size("_cut_lines"), F.lit(0))))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         out = out.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns, "removed_lines")
+    return out.select(*(c for c in docs.columns if c != "removed_lines"), "removed_lines")
 
 
 def documents_without_copied_runs(spark: SparkSession, data_dir: str) -> DataFrame:
