@@ -33,7 +33,8 @@ def _inputs(data_dir: str) -> list[str]:
 def rating_model(spark: SparkSession, data_dir: str) -> ALSModel:
     """The factor model trained on the current ratings of ``data_dir`` (fitted once, then reused)."""
     digest = input_fingerprint(spark, _inputs(data_dir))
-    folder = f"{checkpoint_root(spark)}/reelspark/models/rating-model-r{M.RANK}-{digest}"
+    settings = f"r{M.RANK}-i{M.MAX_ITER}-l{M.REG_PARAM}-s{M.SEED}"
+    folder = f"{checkpoint_root(spark)}/reelspark/models/rating-model-{settings}-{digest}"
     path = saved_model_path(spark, folder)
     if path is not None:
         return ALSModel.load(path)
@@ -92,17 +93,20 @@ def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of a model trained without a repeatable 20% of the current ratings, on that 20%.
 
-    The holdout is chosen by a hash of (seed, uid, mid), so it does not depend on partitioning.
+    The holdout is chosen by a hash of (seed, uid, mid), so it does not depend on partitioning. The
+    factors model the deviation from the training mean: with few ratings per user, factors that must
+    also reproduce the mean overfit.
     """
     current = current_ratings_table(spark, data_dir)
     bucket = key_hash_percent(HOLDOUT_SEED, "uid", "mid")
     labelled = current.withColumn("_test", bucket < HOLDOUT_PERCENT)
     train = labelled.where(~F.col("_test")).select("uid", "mid", "score")
     test = labelled.where(F.col("_test")).select("uid", "mid", "score")
-    model = M.fit_rating_model(train)
-    scored = M.predict_pairs(model, test).join(test, ["uid", "mid"])
     train_stats = train.agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean")).first()
     mean = float(train_stats["mean"]) if train_stats["mean"] is not None else 0.0
+    model = M.fit_rating_model(train.withColumn("score", F.col("score") - F.lit(mean)))
+    scored = (M.predict_pairs(model, test).withColumn("prediction", F.col("prediction") + F.lit(mean))
+              .join(test, ["uid", "mid"]))
     return scored.agg(
         F.lit(int(train_stats["n"])).cast("long").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),

@@ -25,7 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         existing = spark.sparkContext.getCheckpointDir()
         if existing:
             return existing
-        # No cluster setting: only a local session gets here.
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="reelspark-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -119,12 +120,14 @@ class TableStore:
 
         With an explicit ``version`` (for example a micro-batch id) the write is idempotent: a
         version that is already complete is kept and read back, so replaying a batch after a
-        failure is harmless.
+        failure is harmless. The replayed batch is still evaluated, as a stream commits the state
+        of its operators only for batches that were read to the end.
         """
         version = f"v={version}" if version else f"v={time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
         version_path = f"{self.root}/{name}/{version}"
         done = self._complete_attempt(version_path)
         if done is not None:
+            df.write.format("noop").mode("overwrite").save()
             return self.spark.read.parquet(done)
         path = f"{version_path}/a={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         out = df.coalesce(partitions) if partitions else df
