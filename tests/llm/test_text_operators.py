@@ -156,4 +156,4 @@ def test_empty_tables(spark, docs):
                   decontamination.benchmark_leaks(none, items)):
         assert found.count() == 0
     assert decontamination.without_leaks(docs, items).count() == docs.count()
-    assert perplexity.judge_by_perplexity(docs, labels).where("kept").count() == docs.where("text <> ''").count()
+    assert perplexity.judge_by_perplexity(docs, labels).where("kept").count() == docs.where(r"text rlike '\\S'").count()
