@@ -147,6 +147,30 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark, docs):
     assert perplexity.np.allclose(perplexity.kneser_ney(cube).sum(axis=-1), 1)
 
 
+def test_bits_of_texts_match_a_word_by_word_sum(spark, docs):
+    from reelspark.session import TableStore
+    trusted = docs.where("doc_id in (0, 2, 7)")
+    count = Counter(w for d in trusted.collect() for w in d.text.encode().split())
+    spell = lambda w: [tuple(perplexity.CLASS_OF[b] for b in (b"  " + w + b" ")[i:i + 3]) for i in range(len(w) + 1)]
+    cube = perplexity.np.zeros((perplexity.CLASSES,) * 3, dtype=int)
+    for word in count:
+        for trigram in spell(word):
+            cube[trigram] += 1
+    chance = perplexity.kneser_ney(cube)
+    total, of_count = sum(count.values()), Counter(count.values())
+    discount = perplexity.kneser_ney_discounts([of_count[k] for k in (1, 2, 3, 4)])
+    free = sum(discount[min(n, 3)] for n in count.values()) / total
+
+    def bits(word):
+        spelled = perplexity.np.prod([chance[t] for t in spell(word)])
+        return -perplexity.np.log2((count[word] - discount[min(count[word], 3)]) / total + free * spelled)
+
+    want = sorted((len(ws) + sum(map(len, ws)), sum(map(bits, ws)))
+                  for ws in ((d.text or "").encode().split() for d in docs.collect()))
+    found = perplexity.score_documents(docs, trusted, TableStore.for_run(spark, "test")).collect()
+    assert perplexity.np.allclose(sorted((r.bytes, r.bits) for r in found), want, rtol=1e-4)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
