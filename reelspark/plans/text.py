@@ -7,13 +7,12 @@ Each job is ``job(spark, data_dir)`` returning a DataFrame.
 from __future__ import annotations
 
 from pyspark.ml.feature import Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import normalize_tag, strip_controls, whitespace_tokens
 from reelspark.operators.catalogue import film_conflicts, merge_films
-from reelspark.operators.textfeatures import (count_terms_per_row, fit_word_vectors, top_terms_of_lists,
+from reelspark.operators.textfeatures import (count_terms_per_row, fit_word_vectors, mean_word_vectors, top_terms_of_lists,
                                               word_vector_table)
 from reelspark.session import TableStore, checkpoint_root, input_fingerprint, save_model, saved_model_path
 from reelspark.sources.tables import read_table
@@ -22,6 +21,7 @@ VOCAB_SIZE = 5
 MIN_DF = 1
 TAG_VOCAB_SIZE = 3
 WORD_VECTOR_SIZE = 6
+DESCRIPTIONS_PER_TRAINING_TASK = 20_000
 
 
 def load_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def _word_model(spark: SparkSession, data_dir: str) -> Word2VecModel:
     if path is not None:
         return Word2VecModel.load(path)
     docs = description_tokens(load_films(spark, data_dir), drop_empty=True)
-    model = fit_word_vectors(docs, "tokens", vector_size=WORD_VECTOR_SIZE)
+    model = fit_word_vectors(docs, "tokens", vector_size=WORD_VECTOR_SIZE,
+                             num_partitions=1 + docs.count() // DESCRIPTIONS_PER_TRAINING_TASK)
     return Word2VecModel.load(save_model(model, folder))
 
 
@@ -91,10 +92,13 @@ def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean word vector of each film row's description (unknown words count in the divisor)."""
-    model = _word_model(spark, data_dir)
+    words = word_vector_table(_word_model(spark, data_dir))
     docs = description_tokens(load_films(spark, data_dir), drop_empty=True)
-    model.setInputCol("tokens").setOutputCol("_vec")
-    return model.transform(docs).select("mid", vector_to_array("_vec").alias("vector"))
+    # Film ids repeat, so rows get a number; stored, as both sides of a join read it.
+    numbered = TableStore.for_run(spark, "document_vectors").write(
+        "tokens", docs.select("mid", "tokens", F.monotonically_increasing_id().alias("row")))
+    vectors = mean_word_vectors(numbered, "row", "tokens", words, WORD_VECTOR_SIZE)
+    return numbered.select("row", "mid").join(vectors, "row").select("mid", "vector")
 
 
 def catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,14 @@ def test_word_vectors_differ_across_frequent_words(spark, small_dir):
     vectors = text.word_vectors(spark, small_dir)
     assert vectors.count() > 1
     assert vectors.select("vector").distinct().count() > 1
+
+
+def test_description_vectors_are_means_of_word_vectors(spark, small_dir):
+    from reelspark.plans import text
+    words = {r.word: r.vector for r in text.word_vectors(spark, small_dir).collect()}
+    rows = text.description_tokens(text.load_films(spark, small_dir), drop_empty=True).select("mid", "tokens").collect()
+    want = sorted((r.mid, [sum(words[t][i] for t in r.tokens if t in words) / max(1, len(r.tokens)) for i in range(6)])
+                  for r in rows)
+    found = sorted((r.mid, r.vector) for r in text.document_vectors(spark, small_dir).collect())
+    assert [m for m, _ in found] == [m for m, _ in want]
+    assert all(abs(a - b) < 1e-5 for (_, x), (_, y) in zip(found, want) for a, b in zip(x, y))
