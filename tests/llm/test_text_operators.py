@@ -147,6 +147,16 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark, docs):
     assert perplexity.np.allclose(perplexity.kneser_ney(cube).sum(axis=-1), 1)
 
 
+def test_a_few_toxic_words_reject_a_long_text(spark):
+    # Made up for the test: "grmpf" stands for an insult.
+    rows = [(i, prose(i, 300) + (" grmpf " if i % 3 == 0 else " ") + prose(i + 1000, 300), "en") for i in range(150)]
+    all_docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(120)] + [(3, 1, 0)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id: r for r in perplexity.judge_by_perplexity(all_docs, labels, quantile=1.0).collect()}
+    assert all(not found[i].kept and found[i].toxic_bits > 3 for i in range(0, 150, 3))
+    assert all(found[i].kept for i in range(120) if i % 3)
+
+
 def test_bits_of_texts_match_a_word_by_word_sum(spark, docs):
     from reelspark.session import TableStore
     trusted = docs.where("doc_id in (0, 2, 7)")
@@ -167,7 +177,7 @@ def test_bits_of_texts_match_a_word_by_word_sum(spark, docs):
 
     want = sorted((len(ws) + sum(map(len, ws)), sum(map(bits, ws)))
                   for ws in ((d.text or "").encode().split() for d in docs.collect()))
-    found = perplexity.score_documents(docs, trusted, TableStore.for_run(spark, "test")).collect()
+    found = perplexity.score_documents(docs, trusted.selectExpr("text", "0 as toxic"), TableStore.for_run(spark, "test")).collect()
     assert perplexity.np.allclose(sorted((r.bytes, r.bits) for r in found), want, rtol=1e-4)
 
 
