@@ -9,7 +9,6 @@ prediction is not to be trusted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from reelspark.sources.tables import read_table
 UNDETERMINED = "und"
 BUCKETS = 1 << 15
 CHUNK_BYTES = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 # Lower-cases ASCII letters, keeps bytes of other scripts, and turns the rest into spaces.
 FOLD = np.array([b | 32 if chr(b).isalpha() and b < 128 else b if b >= 128 else 32 for b in range(256)], dtype=np.uint32)
 
@@ -58,7 +56,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability, and whether the probability suffices to trust it."""
-        if not text or not self.labels or not LETTER.search(text):
+        if not text or not self.labels or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         p = softmax(self.logits(text) / self.temperature)
         best = int(p.argmax())

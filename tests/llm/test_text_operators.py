@@ -131,7 +131,7 @@ def test_languages_on_held_out_text():
     labels = [lang for lang in syllables for _ in range(80)]
     model = languages.train([make(x) for x in labels], labels)
     assert all(model.predict(make(x))[0] == x for x in labels)
-    assert model.predict(None)[0] == model.predict("12 !?")[0] == "und"
+    assert model.predict(None)[0] == model.predict("12 ½ ² !?")[0] == "und"
     assert languages.train([], []).predict("text")[0] == "und"
 
 
