@@ -1,11 +1,7 @@
 """Delimited text feeds: ratings, tags and the caret-separated catalogue.
 
-Feed files are read as bytes (``binaryFile``) and split into lines in the JVM. Two reasons:
-the Hadoop line reader silently drops a UTF-8 byte-order mark and treats a lone carriage return as
-a line end, which would hide exactly the defects the quarantine must report; and splitting a file
-in place gives each line its 1-based position in the file for free (``posexplode``). Each file is
-one task's input, so feeds should land as many files of bounded size (the usual landing layout);
-a single file must stay below 2 GB.
+Feed files are read in splits, so one large file occupies many tasks. Lines end at a newline only: a
+carriage return or a byte-order mark stays in its line, where the quarantine must report it.
 
 Each parser takes a DataFrame of raw lines plus any identifying columns and returns
 ``(valid, quarantine)``; validation is a set of anchored regular expressions evaluated row by row
@@ -14,10 +10,14 @@ in generated code, so the scan is one narrow stage with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import clean_text, strip_controls
+from reelspark.operators.joins import maybe_broadcast
+from reelspark.session import cut_lineage
+
+BYTE_ORDER_MARK = "\ufeff"
 
 FILM_TEXT_FIELDS = ["name", "descri", "timelong", "issue", "shoot", "language",
                     "genres", "actors", "directors"]
@@ -27,24 +27,34 @@ _EPOCH = r"[0-9]{1,12}"
 _DECIMAL = r"-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 
-def read_text_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """Lines of every file under ``path``: ``(file, line_no, line)``, bytes kept as they are."""
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return split_file_lines(reader.load(path))
-
+def read_text_lines(spark: SparkSession, path: str | list[str], glob: str | None = None) -> DataFrame:
+    """Lines of every uncompressed file under ``path``: ``(file, line_no, line)``, bytes kept as they are.
 
-def split_file_lines(files: DataFrame) -> DataFrame:
-    """Turn ``binaryFile`` rows ``(path, content)`` into ``(file, line_no, line)``.
-
-    A final newline does not start an extra line; blank lines inside the file are kept.
+    A first pass counts the lines and bytes of each split. A line's number is the count of all lines in
+    earlier splits of its file plus its place in its own. A file is longer than its lines where the
+    reader dropped a byte-order mark; the mark is put back. A final newline does not start an extra
+    line; blank lines inside the file are kept.
     """
-    pieces = F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1)
-    pieces = F.when(F.element_at(pieces, -1) == F.lit(""),
-                    F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))).otherwise(pieces)
-    return (files.select(F.col("path").alias("file"), F.posexplode(pieces).alias("pos", "line"))
-            .select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line"))
+    reader = spark.read.option("lineSep", "\n")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_size").alias("size"), F.monotonically_increasing_id().alias("at"),
+        F.col("value").alias("line"))
+    counted = lines.groupBy("file", "split").agg(
+        F.min("at").alias("first"), F.count("*").alias("lines"), F.max("size").alias("size"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"))
+    of_file = Window.partitionBy("file")
+    before = F.sum("lines").over(of_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = counted.select(
+        "file", "split", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"),
+        (F.col("size") - F.sum("bytes").over(of_file) >= len(BYTE_ORDER_MARK.encode()) - 1).alias("marked"))
+    number = F.col("at") + F.col("shift")
+    return (lines.join(maybe_broadcast(cut_lineage(splits)), ["file", "split"])
+            .select("file", number.alias("line_no"),
+                    F.when(F.col("marked") & (number == 1), F.concat(F.lit(BYTE_ORDER_MARK), "line"))
+                    .otherwise(F.col("line")).alias("line")))
 
 
 def _without_trailing_cr(col: str = "line") -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.session import TableStore
-from reelspark.sources.feeds import PARSERS, split_file_lines
+from reelspark.sources.feeds import PARSERS, read_text_lines
 
 FEEDS = ["ratings", "tags", "catalogue"]
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -29,8 +31,8 @@ def parse_landing_feeds(spark: SparkSession, landing: str, store: TableStore,
                         files_per_batch: int | None = None) -> DataFrame:
     """Stream files from ``landing/<feed>/`` through that feed's parser.
 
-    Files are picked up once (the file source records processed files in the checkpoint), read
-    whole as bytes so positions and byte-order marks survive, split into lines and parsed. Each
+    Files are picked up once (the file source records processed files in the checkpoint). The stream
+    carries their paths only; each micro-batch reads its files in splits and parses them. Each
     micro-batch appends to ``<feed>`` and ``<feed>_quarantine`` under a version named after the
     batch id, and to ``records``: ``(file, line_no, feed, record)`` with the parsed row as JSON.
     """
@@ -39,10 +41,12 @@ def parse_landing_feeds(spark: SparkSession, landing: str, store: TableStore,
         reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        files = reader.load(f"{landing.rstrip('/')}/{feed}")
+        files = reader.load(f"{landing.rstrip('/')}/{feed}").select("path")
 
         def sink(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
-            valid, quarantine = PARSERS[feed](split_file_lines(batch), keep=["file", "line_no"])
+            # Characters with a meaning in path patterns stand for themselves here.
+            paths = [re.sub(r"([\\\[\]{}*?])", r"\\\1", r["path"]) for r in batch.select("path").collect()]
+            valid, quarantine = PARSERS[feed](read_text_lines(spark, paths), keep=["file", "line_no"])
             valid = valid.persist()
             version = f"{batch_id:012d}"
             store.write(feed, valid, version=version)

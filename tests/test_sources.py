@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from reelspark.sources.feeds import parse_catalogue_lines, parse_rating_lines, parse_tag_lines
+import pytest
+
+from reelspark.sources.feeds import parse_catalogue_lines, parse_rating_lines, parse_tag_lines, read_text_lines
 from reelspark.sources.libsvm import parse_libsvm_lines
 
 
@@ -10,6 +12,29 @@ def lines(spark, texts):
     return spark.createDataFrame(list(enumerate(texts, 1)), "line_id long, line string")
 
 
+@pytest.mark.parametrize("open_cost", ["0", "4194304"])  # several splits a task, one split a task
+def test_lines_keep_their_numbers_and_bytes_over_many_splits(spark, tmp_path, open_cost):
+    long = "\n".join(f"{i},é,{'x' * (i % 90)}" + "\r" * (i % 7 == 0) + "\n" * (i % 11 == 0) for i in range(400))
+    texts = {"marked.txt": "\ufeff" + long + "\n", "open-end.txt": "\ufeff" + long, "plain.txt": long + "\n",
+             "plain-open-end.txt": long, "one.txt": "a", "empty.txt": "", "blank.txt": "\n\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    settings = {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": open_cost}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = read_text_lines(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 8
+        got = sorted((r["file"].rsplit("/", 1)[1], r["line_no"], r["line"]) for r in found.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    want = [(name, i, line) for name, text in texts.items()
+            for i, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)]
+    assert got == sorted(want)
+
+
 def test_rating_lines(spark):
     texts = ["1,10,4.5,1000000000", "2,11,3,1000000001\r", "﻿3,10,4,1", "4,10,4,5,6", "x5,10,4,1",
              "6,10,NaN,1", "7,10,4,5", "", "8, 10,4,1", "9,10,-1.5,1"]
