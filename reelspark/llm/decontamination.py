@@ -2,12 +2,13 @@
 
 Texts are brought to a template first: numbers, units and names become typed placeholders. Windows
 of the templates are joined by hash, which yields few candidate pairs; each pair is then laid side
-by side, and a changed item counts only if its slots were filled consistently.
+by side, and a changed item counts only if its slots were filled consistently. An inserted or missing
+word moves the rest of an item to a neighbouring offset, so neighbouring offsets are followed together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.llm.wordgrams import let, words_of
@@ -21,22 +22,27 @@ UNITS = ("mm cm m km in ft yd mi mile miles meter meters metre metres g kg mg lb
          "weeks month months year years percent dollar dollars euro euros cent cents degrees kmh mph").split()
 WINDOW = 8
 MIN_LITERALS = 4
+# Offsets this many words beside one with a common window are tried too, for parts shorter than a window.
+BESIDE = 2
+# The rest of a word; a number keeps its inner points.
+REST = r"[\p{L}\p{N}]*(?:(?<=[0-9])[.,:/][0-9][\p{L}\p{N}]*)*"
+# A capitalised word inside a sentence, with the capitalised words that follow it.
+NAMES = rf"\p{{Lu}}(?<=[\p{{Ll}}\p{{N}},] .){REST}(?:[ '’-]\p{{Lu}}{REST})*"
 
 
 def template_words(text: Column) -> Column:
     """Lower-case words of ``text`` with a placeholder for each number, for a unit that follows a
-    number, and for a capitalised word inside a sentence."""
+    number, and for each run of capitalised words inside a sentence."""
     numbers = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<=0 )(?:{'|'.join(UNITS)})\b", UNIT)
     typed = F.when(text.rlike("[0-9]"), units).otherwise(text)
-    names = F.regexp_replace(typed, r"\p{Lu}(?<=[\p{Ll}\p{N},] .)\p{L}*", NAME)
+    names = F.regexp_replace(typed, NAMES, NAME)
     return words_of(F.lower(names), r"[^\p{L}\p{N}]+")
 
 
 def slot_values(text: Column) -> Column:
     """The words of ``text`` as written, one for each word of ``template_words``."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(
-        r"[\p{L}\p{N}]+(?:(?<=[0-9])[.,:/][0-9][\p{L}\p{N}]*)*"), F.lit(0))
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"{NAMES}|[\p{{L}}\p{{N}}]{REST}"), F.lit(0))
 
 
 def template_windows(words: Column, stride: int) -> Column:
@@ -46,6 +52,43 @@ def template_windows(words: Column, stride: int) -> Column:
         at.alias("at"), F.xxhash64(*(F.get(words, at + i) for i in range(WINDOW))).alias("window")))
 
 
+def neighbouring_offsets(aligned: DataFrame) -> DataFrame:
+    """The offsets of each document and item in ``aligned`` and those beside them, as one sorted array
+    ``shifts`` for each run without a gap of more than a window."""
+    pair = Window.partitionBy("id", "item_id").orderBy("shift")
+    apart = F.col("shift") - F.lag("shift").over(pair) > WINDOW
+    beside = F.explode(F.sequence(F.col("shift") - BESIDE, F.col("shift") + BESIDE))
+    return (aligned.select("id", "item_id", beside.alias("shift")).distinct()
+            .withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(pair))
+            .groupBy("id", "item_id", "run").agg(F.sort_array(F.collect_list("shift")).alias("shifts")).drop("run"))
+
+
+def item_in_place() -> Column:
+    """How the words of ``item`` lie in ``words`` at the offsets ``shifts``: ``found`` (number of words),
+    ``first`` (offset of the first one) and ``slots`` (values in the item and in the document).
+
+    The item is followed word by word along every offset at once. Going over to another offset costs
+    as much as one word, and no word of the document counts twice.
+    """
+    start = F.transform("shifts", lambda shift: F.struct(
+        F.lit(0).alias("score"), F.lit(0).alias("found"), shift.alias("first"), F.lit(-1).alias("last"),
+        F.array().cast("array<struct<is:string,was:string>>").alias("slots")))
+    moved = lambda p: F.struct((p["score"] - 1).alias("score"), *(p[c].alias(c) for c in ("found", "first", "last", "slots")))
+
+    def follow(p: Column, i: Column, shift: Column) -> Column:
+        word, at = F.get("item", i), i + shift
+        pair = F.struct(F.get("item_values", i).alias("is"), F.get("values", at).alias("was"))
+        return F.when((F.get("words", at) == word) & (at > p["last"]), F.struct(
+            (p["score"] + 1).alias("score"), (p["found"] + 1).alias("found"),
+            F.when(p["found"] == 0, shift).otherwise(p["first"]).alias("first"), at.alias("last"),
+            F.when(word.isin(NUMBER, NAME), F.array_append(p["slots"], pair)).otherwise(p["slots"]).alias("slots"))
+        ).otherwise(p)
+
+    step = lambda paths, i: let(F.array_max(paths), lambda best: F.transform("shifts", lambda shift, k: let(
+        F.greatest(F.get(paths, k), moved(best)), lambda p: follow(p, i, shift))))
+    return F.aggregate(F.sequence(F.lit(0), F.size("item") - 1), start, step, F.array_max)
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.7) -> DataFrame:
     """One row per document and benchmark item it holds: ``doc_id``, ``item_id``, ``first_word``
     (where the item starts), ``coverage`` (share of the item's words found in place) and ``reworded``
@@ -78,20 +121,15 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     ids = maybe_broadcast(aligned.select("id").distinct())
     texts = (docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
              .select("doc_id", template_words(F.col("text")).alias("words"), slot_values(F.col("text")).alias("values")))
-    side_by_side = (aligned.join(maybe_broadcast(items), "item_id")
+    side_by_side = (neighbouring_offsets(aligned).join(maybe_broadcast(items), "item_id")
                     .join(texts, F.col("id").eqNullSafe(F.col("doc_id"))))
-    there = F.transform("item", lambda word, i: F.struct(
-        word.alias("word"), F.get("item_values", i).alias("is"),
-        F.when(F.get("words", i + F.col("shift")) == word, F.get("values", i + F.col("shift"))).alias("was")))
-    matched = lambda c: F.filter(c, lambda x: x["was"].isNotNull())
-    slots = lambda c: F.filter(matched(c), lambda x: x["word"].isin(NUMBER, NAME))
     # One value of the item has one value in the document wherever it recurs.
-    consistent = lambda s: F.size(F.array_distinct(F.transform(s, lambda x: x["is"]))) == F.size(
-        F.array_distinct(F.transform(s, lambda x: F.struct(x["is"], x["was"]))))
-    judged = side_by_side.select("doc_id", "item_id", "shift", let(there, lambda c: F.struct(
-        (F.size(matched(c)) / F.size(c)).alias("coverage"), consistent(slots(c)).alias("consistent"),
-        F.exists(slots(c), lambda x: x["is"] != x["was"]).alias("reworded"))).alias("j"))
-    best = F.max(F.struct("j.coverage", -F.col("shift"), "j.reworded"))
+    consistent = lambda s: F.size(F.array_distinct(F.transform(s, lambda x: x["is"]))) == F.size(F.array_distinct(s))
+    judged = side_by_side.select("doc_id", "item_id", let(item_in_place(), lambda p: F.struct(
+        (p["found"] / F.size("item")).alias("coverage"), p["first"].alias("shift"),
+        consistent(p["slots"]).alias("consistent"),
+        F.exists(p["slots"], lambda x: x["is"] != x["was"]).alias("reworded"))).alias("j"))
+    best = F.max(F.struct("j.coverage", -F.col("j.shift"), "j.reworded"))
     return (judged.where((F.col("j.coverage") >= min_coverage) & F.col("j.consistent"))
             .groupBy("doc_id", "item_id").agg(best.alias("b"))
             .select("doc_id", "item_id", (-F.col("b.col2")).alias("first_word"), F.col("b.coverage").alias("coverage"),

@@ -114,6 +114,16 @@ def test_benchmark_items_are_found_also_with_other_numbers(spark, docs):
     assert decontamination.without_leaks(all_docs, items).count() == all_docs.count() - 2
 
 
+def test_benchmark_items_are_found_also_with_words_more_or_less(spark):
+    before, after = prose(20, 16), prose(21, 16)
+    item = f"{before} Mary Ann {after}"
+    texts = [f"{before} Sue {after}", f"{before} Mary Ann really {after}", f"{before} {after}",
+             before, f"{before} {prose(22, 30)} {after}"]
+    docs = spark.createDataFrame([(i, f"{prose(23, 5)} {t} {prose(24, 5)}") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.first_word, r.reworded) for r in found.collect()} == {(0, 5, True), (1, 5, False), (2, 5, False)}
+
+
 def test_licence_names_and_notices(spark, docs):
     notice = licenses.NOTICES[2][1]
     more = spark.createDataFrame([(50, "General Public License, general public license"),
