@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelspark.llm.wordgrams import let, words_of
+from reelspark.llm.wordgrams import let, window_hashes, words_of
 from reelspark.operators.joins import maybe_broadcast
 from reelspark.session import TableStore
 from reelspark.sources.tables import read_table
@@ -45,22 +45,26 @@ def slot_values(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"{NAMES}|[\p{{L}}\p{{N}}]{REST}"), F.lit(0))
 
 
-def template_windows(words: Column, stride: int) -> Column:
-    """Start and hash of the window at every ``stride``-th word."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(stride)))
-    return F.transform(starts, lambda at: F.struct(
-        at.alias("at"), F.xxhash64(*(F.get(words, at + i) for i in range(WINDOW))).alias("window")))
+def placed_windows(words: Column) -> Column:
+    """Start and hash of the window at every word."""
+    return F.transform(window_hashes(words, WINDOW), lambda h, at: F.struct(at.alias("at"), h.alias("window")))
+
+
+def lowered(values: Column) -> Column:
+    return F.transform(values, lambda value: F.lower(value))
 
 
 def neighbouring_offsets(aligned: DataFrame) -> DataFrame:
     """The offsets of each document and item in ``aligned`` and those beside them, as one sorted array
-    ``shifts`` for each run without a gap of more than a window."""
+    ``shifts`` for each run without a gap of more than a window. ``exact`` stays true for an offset that
+    only windows with equal values speak for."""
     pair = Window.partitionBy("id", "item_id").orderBy("shift")
     apart = F.col("shift") - F.lag("shift").over(pair) > WINDOW
     beside = F.explode(F.sequence(F.col("shift") - BESIDE, F.col("shift") + BESIDE))
-    return (aligned.select("id", "item_id", beside.alias("shift")).distinct()
+    return (aligned.select("id", "item_id", "exact", beside.alias("shift"))
+            .groupBy("id", "item_id", "shift").agg(F.min("exact").alias("exact"))
             .withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(pair))
-            .groupBy("id", "item_id", "run").agg(F.sort_array(F.collect_list("shift")).alias("shifts")).drop("run"))
+            .groupBy("id", "item_id", "run").agg(F.sort_array(F.collect_list(F.struct("shift", "exact"))).alias("shifts")).drop("run"))
 
 
 def item_in_place() -> Column:
@@ -68,24 +72,27 @@ def item_in_place() -> Column:
     ``first`` (offset of the first one) and ``slots`` (values in the item and in the document).
 
     The item is followed word by word along every offset at once. Going over to another offset costs
-    as much as one word, and no word of the document counts twice.
+    as much as one word, and no word of the document counts twice. Where an offset is ``exact``, numbers
+    and names count only if their values are equal.
     """
-    start = F.transform("shifts", lambda shift: F.struct(
-        F.lit(0).alias("score"), F.lit(0).alias("found"), shift.alias("first"), F.lit(-1).alias("last"),
+    start = F.transform("shifts", lambda s: F.struct(
+        F.lit(0).alias("score"), F.lit(0).alias("found"), s["shift"].alias("first"), F.lit(-1).alias("last"),
         F.array().cast("array<struct<is:string,was:string>>").alias("slots")))
     moved = lambda p: F.struct((p["score"] - 1).alias("score"), *(p[c].alias(c) for c in ("found", "first", "last", "slots")))
 
-    def follow(p: Column, i: Column, shift: Column) -> Column:
-        word, at = F.get("item", i), i + shift
+    def follow(p: Column, i: Column, offset: Column) -> Column:
+        word, shift = F.get("item", i), offset["shift"]
+        at = i + shift
+        equal = ~offset["exact"] | (F.lower(F.get("item_values", i)) == F.lower(F.get("values", at)))
         pair = F.struct(F.get("item_values", i).alias("is"), F.get("values", at).alias("was"))
-        return F.when((F.get("words", at) == word) & (at > p["last"]), F.struct(
+        return F.when((F.get("words", at) == word) & (at > p["last"]) & equal, F.struct(
             (p["score"] + 1).alias("score"), (p["found"] + 1).alias("found"),
             F.when(p["found"] == 0, shift).otherwise(p["first"]).alias("first"), at.alias("last"),
             F.when(word.isin(NUMBER, NAME), F.array_append(p["slots"], pair)).otherwise(p["slots"]).alias("slots"))
         ).otherwise(p)
 
-    step = lambda paths, i: let(F.array_max(paths), lambda best: F.transform("shifts", lambda shift, k: let(
-        F.greatest(F.get(paths, k), moved(best)), lambda p: follow(p, i, shift))))
+    step = lambda paths, i: let(F.array_max(paths), lambda best: F.transform("shifts", lambda offset, k: let(
+        F.greatest(F.get(paths, k), moved(best)), lambda p: follow(p, i, offset))))
     return F.aggregate(F.sequence(F.lit(0), F.size("item") - 1), start, step, F.array_max)
 
 
@@ -103,24 +110,36 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     items = store.write("items", benchmark.where(F.col("text").isNotNull()).select(
         "item_id", template_words(F.col("text")).alias("item"), slot_values(F.col("text")).alias("item_values"))
         .where(F.size("item") >= WINDOW))
-    shortest = items.agg(F.min(F.size("item"))).first()[0]
-    # A run of n words holds a window that starts at a multiple of the stride if n >= WINDOW + stride - 1.
-    stride = max(1, min(4, (shortest or WINDOW) - WINDOW + 1))
-
-    literal = lambda at: F.size(F.filter(F.slice("item", at + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT)))
-    known = (items.select("item_id", "item", F.explode(template_windows(F.col("item"), 1)).alias("w"))
-             .where(literal(F.col("w.at")) >= MIN_LITERALS)
-             .select("item_id", F.col("w.at").alias("item_at"), F.col("w.window").alias("window")))
-    found = (docs.select("doc_id", F.explode(let(template_words(F.col("text")),
-                                                 lambda w: template_windows(w, stride))).alias("w"))
+    literals = lambda at: F.size(F.filter(F.slice("item", at + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT)))
+    known = (items.select("item_id", "item", F.explode(placed_windows(F.col("item"))).alias("w"))
+             .select("item_id", F.col("w.at").alias("item_at"), F.col("w.window").alias("window"),
+                     (literals(F.col("w.at")) < MIN_LITERALS).alias("exact")))
+    # Windows made mostly of placeholders are in every table of numbers. Here they only tell which
+    # documents to search for the values themselves.
+    sought = known.where(~F.col("exact")).unionByName(known.where("exact").select(
+        F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"), F.lit(None).cast("int").alias("item_at"), "window", "exact").distinct())
+    found = (docs.select("doc_id", F.explode(let(template_words(F.col("text")), placed_windows)).alias("w"))
              .select("doc_id", F.col("w.at").alias("at"), F.col("w.window").alias("window")))
-    aligned = store.write("aligned", found.join(maybe_broadcast(known), "window")
-                          .select(F.col("doc_id").alias("id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-                          .distinct())
-
-    ids = maybe_broadcast(aligned.select("id").distinct())
-    texts = (docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
-             .select("doc_id", template_words(F.col("text")).alias("words"), slot_values(F.col("text")).alias("values")))
+    offset = (F.col("at") - F.col("item_at")).alias("shift")
+    hits = store.write("hits", found.join(maybe_broadcast(sought), "window")
+                       .select(F.col("doc_id").alias("id"), "item_id", offset, "exact").distinct())
+
+    def with_text(ids: DataFrame) -> DataFrame:
+        ids = maybe_broadcast(ids.select("id").distinct())
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
+
+    item_values = (items.select("item_id", "item", F.explode(let(lowered(F.col("item_values")), placed_windows)).alias("w"))
+                   .where(literals(F.col("w.at")) < MIN_LITERALS)
+                   .select("item_id", F.col("w.at").alias("item_at"), F.col("w.window").alias("window")))
+    equal = (with_text(hits.where("exact"))
+             .select("doc_id", F.explode(let(lowered(slot_values(F.col("text"))), placed_windows)).alias("w"))
+             .select("doc_id", F.col("w.at").alias("at"), F.col("w.window").alias("window"))
+             .join(maybe_broadcast(item_values), "window")
+             .select(F.col("doc_id").alias("id"), "item_id", offset, F.lit(True).alias("exact")).distinct())
+    aligned = store.write("aligned", hits.where(~F.col("exact")).unionByName(equal))
+
+    texts = with_text(aligned).select(
+        "doc_id", template_words(F.col("text")).alias("words"), slot_values(F.col("text")).alias("values"))
     side_by_side = (neighbouring_offsets(aligned).join(maybe_broadcast(items), "item_id")
                     .join(texts, F.col("id").eqNullSafe(F.col("doc_id"))))
     # One value of the item has one value in the document wherever it recurs.

@@ -124,6 +124,17 @@ def test_benchmark_items_are_found_also_with_words_more_or_less(spark):
     assert {(r.doc_id, r.first_word, r.reworded) for r in found.collect()} == {(0, 5, True), (1, 5, False), (2, 5, False)}
 
 
+def test_benchmark_items_of_many_numbers_are_found_at_every_place(spark):
+    mean, series = "Find the mean of 3, 5, 7, 9, 11, 13, 15, 17, 19, 21, 23.", "2 3 5 7 11 13 17 19 23 29 31"
+    items = spark.createDataFrame([(1, mean), (2, series), (3, prose(25, 8))], "item_id long, text string")
+    texts = [f"{prose(30 + i, i)} {t}" for t in (mean, series) for i in range(1, 5)] + ["4 6 8 9 10 12 14 15 16 18 20 21"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for benchmark in (items, items.where("item_id < 3")):
+        found = decontamination.benchmark_leaks(docs, benchmark).collect()
+        assert {(r.doc_id, r.item_id, r.first_word, r.reworded) for r in found} == {
+            (i, 1 + i // 4, 1 + i % 4, False) for i in range(8)}
+
+
 def test_licence_names_and_notices(spark, docs):
     notice = licenses.NOTICES[2][1]
     more = spark.createDataFrame([(50, "General Public License, general public license"),
