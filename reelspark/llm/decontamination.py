@@ -24,30 +24,43 @@ WINDOW = 8
 MIN_LITERALS = 4
 # Offsets this many words beside one with a common window are tried too, for parts shorter than a window.
 BESIDE = 2
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 # The rest of a word; a number keeps its inner points.
-REST = r"[\p{L}\p{N}]*(?:(?<=[0-9])[.,:/][0-9][\p{L}\p{N}]*)*"
+REST = r"[\p{L}\p{M}\p{N}]*(?:(?<=[0-9])[.,:/][0-9][\p{L}\p{M}\p{N}]*)*"
 # A capitalised word inside a sentence, with the capitalised words that follow it.
 NAMES = rf"\p{{Lu}}(?<=[\p{{Ll}}\p{{N}},] .){REST}(?:[ '’-]\p{{Lu}}{REST})*"
 
 
+def spaced(text: Column) -> Column:
+    """``text`` with each letter of a script without spaces as a word of its own."""
+    letters = F.regexp_replace(text, rf"[\p{{L}}&&{UNSPACED}]\p{{M}}*", " $0 ")
+    return F.when(text.rlike(UNSPACED), letters).otherwise(text)
+
+
 def template_words(text: Column) -> Column:
     """Lower-case words of ``text`` with a placeholder for each number, for a unit that follows a
     number, and for each run of capitalised words inside a sentence."""
+    text = spaced(text)
     numbers = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<=0 )(?:{'|'.join(UNITS)})\b", UNIT)
     typed = F.when(text.rlike("[0-9]"), units).otherwise(text)
     names = F.regexp_replace(typed, NAMES, NAME)
-    return words_of(F.lower(names), r"[^\p{L}\p{N}]+")
+    return words_of(F.lower(names), r"[^\p{L}\p{M}\p{N}]+")
 
 
 def slot_values(text: Column) -> Column:
     """The words of ``text`` as written, one for each word of ``template_words``."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"{NAMES}|[\p{{L}}\p{{N}}]{REST}"), F.lit(0))
+    return F.regexp_extract_all(F.coalesce(spaced(text), F.lit("")), F.lit(rf"{NAMES}|[\p{{L}}\p{{M}}\p{{N}}]{REST}"), F.lit(0))
+
 
+def placed_windows(words: Column, sizes: list[int]) -> Column:
+    """Start, size and hash of the windows of each of the ``sizes`` at every word."""
+    def placed(size: int) -> Column:
+        return F.transform(window_hashes(words, size), lambda h, at: F.struct(
+            at.alias("at"), F.lit(size).alias("size"), h.alias("window")))
 
-def placed_windows(words: Column) -> Column:
-    """Start and hash of the window at every word."""
-    return F.transform(window_hashes(words, WINDOW), lambda h, at: F.struct(at.alias("at"), h.alias("window")))
+    return F.concat(*(placed(size) for size in sizes))
 
 
 def lowered(values: Column) -> Column:
@@ -101,24 +114,29 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
     (where the item starts), ``coverage`` (share of the item's words found in place) and ``reworded``
     (true when slots were filled anew).
 
-    Items under eight words can't be told from ordinary prose and match nothing. Null texts hold
-    nothing; null ids are kept as ids. Of repeated rows each is judged by itself, the result lists a
+    Items under eight words match as a whole and with their own values only, since ordinary prose has
+    templates as short. Letters count as words in scripts without spaces. Null texts hold nothing; null
+    ids are kept as ids. Of repeated rows each is judged by itself, the result lists a
     pair once. Other columns of the inputs are not read.
     """
     spark = docs.sparkSession
     store = TableStore.for_run(spark, "benchmark-leaks")
     items = store.write("items", benchmark.where(F.col("text").isNotNull()).select(
         "item_id", template_words(F.col("text")).alias("item"), slot_values(F.col("text")).alias("item_values"))
-        .where(F.size("item") >= WINDOW))
+        .where(F.size("item") > 0))
+    size = F.least(F.size("item"), F.lit(WINDOW))
+    sizes = sorted(r[0] for r in items.select(size).distinct().collect()) or [WINDOW]
+    windows = lambda words: placed_windows(words, sizes)
     literals = lambda at: F.size(F.filter(F.slice("item", at + 1, WINDOW), lambda w: ~w.isin(NUMBER, NAME, UNIT)))
-    known = (items.select("item_id", "item", F.explode(placed_windows(F.col("item"))).alias("w"))
+    by_value = (F.size("item") < WINDOW) | (literals(F.col("w.at")) < MIN_LITERALS)
+    known = (items.select("item_id", "item", F.explode(windows(F.col("item"))).alias("w")).where(F.col("w.size") == size)
              .select("item_id", F.col("w.at").alias("item_at"), F.col("w.window").alias("window"),
-                     (literals(F.col("w.at")) < MIN_LITERALS).alias("exact")))
-    # Windows made mostly of placeholders are in every table of numbers. Here they only tell which
-    # documents to search for the values themselves.
+                     by_value.alias("exact")))
+    # Short items, and windows made mostly of placeholders, have templates that many texts share. Here
+    # they only tell which documents to search for the values themselves.
     sought = known.where(~F.col("exact")).unionByName(known.where("exact").select(
         F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"), F.lit(None).cast("int").alias("item_at"), "window", "exact").distinct())
-    found = (docs.select("doc_id", F.explode(let(template_words(F.col("text")), placed_windows)).alias("w"))
+    found = (docs.select("doc_id", F.explode(let(template_words(F.col("text")), windows)).alias("w"))
              .select("doc_id", F.col("w.at").alias("at"), F.col("w.window").alias("window")))
     offset = (F.col("at") - F.col("item_at")).alias("shift")
     hits = store.write("hits", found.join(maybe_broadcast(sought), "window")
@@ -128,11 +146,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float =
         ids = maybe_broadcast(ids.select("id").distinct())
         return docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi")
 
-    item_values = (items.select("item_id", "item", F.explode(let(lowered(F.col("item_values")), placed_windows)).alias("w"))
-                   .where(literals(F.col("w.at")) < MIN_LITERALS)
+    item_values = (items.select("item_id", "item", F.explode(let(lowered(F.col("item_values")), windows)).alias("w"))
+                   .where((F.col("w.size") == size) & by_value)
                    .select("item_id", F.col("w.at").alias("item_at"), F.col("w.window").alias("window")))
     equal = (with_text(hits.where("exact"))
-             .select("doc_id", F.explode(let(lowered(slot_values(F.col("text"))), placed_windows)).alias("w"))
+             .select("doc_id", F.explode(let(lowered(slot_values(F.col("text"))), windows)).alias("w"))
              .select("doc_id", F.col("w.at").alias("at"), F.col("w.window").alias("window"))
              .join(maybe_broadcast(item_values), "window")
              .select(F.col("doc_id").alias("id"), "item_id", offset, F.lit(True).alias("exact")).distinct())

@@ -135,6 +135,17 @@ def test_benchmark_items_of_many_numbers_are_found_at_every_place(spark):
             (i, 1 + i // 4, 1 + i % 4, False) for i in range(8)}
 
 
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    short, chinese, thai = "What is 7 times 8?", "小明有三个苹果，又买了五个，一共有几个？", "กรุงเทพเป็นเมืองหลวงของประเทศใด"
+    items = spark.createDataFrame(list(enumerate([short, chinese, thai, "?!"])), "item_id long, text string")
+    texts = [f"{prose(40, 6)}. {short} {prose(41, 6)}", f"练习：{chinese}答案是八。", f"ถาม {thai} ตอบ", "What is 6 times 9?", "小明有苹果"]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items)
+    assert {(r.doc_id, r.item_id, r.coverage, r.reworded) for r in found.collect()} == {(i, i, 1.0, False) for i in range(3)}
+    both = spark.createDataFrame([(t + " Rock’n’Roll B12.5 by Anna-Lena O'Neil, 3.5km on 4/5, 9 km",) for t in texts], "text string")
+    assert both.where(decontamination.F.size(decontamination.template_words(decontamination.F.col("text"))) !=
+                      decontamination.F.size(decontamination.slot_values(decontamination.F.col("text")))).count() == 0
+
+
 def test_licence_names_and_notices(spark, docs):
     notice = licenses.NOTICES[2][1]
     more = spark.createDataFrame([(50, "General Public License, general public license"),
