@@ -40,6 +40,9 @@ NOTICES = [
     ("cc-by", "Licensed under CC BY 4.0"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
+    ("cc-by-nd", "Licensed under CC BY-ND 4.0"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA 4.0"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND 4.0"),
 ]
 
 
@@ -62,8 +65,9 @@ def scan_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     """One row per row of ``docs``: ``doc_id``, ``n_words``, ``phrases`` (label and word position of
     every licence name), ``spans`` (label, first and last word, share of the notice found).
 
-    Diagonals at most ``max_gap`` apart are merged; a merged span counts if it holds ``min_share`` of
-    the notice and is not much longer than it. Null and blank texts have no words and no findings.
+    Diagonals at most ``max_gap`` apart are merged, up to twice that from first to last; a merged span
+    counts if it holds ``min_share`` of the notice's word pairs, each counted once. Where notices of two
+    licences overlap, the one with more of its words there counts. Null and blank texts have no words and no findings.
     Repeated rows are scanned each by itself. Other columns are not read.
     """
     spark = docs.sparkSession
@@ -83,23 +87,41 @@ def scan_licences(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
     diagonals = (hits.where(F.col("template").isNotNull())
                  .groupBy("row", "template", "label", "kind", "template_grams",
                           (F.col("at") - F.col("template_at")).alias("diagonal"))
-                 .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")))
+                 .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"),
+                      F.collect_list("template_at").alias("places")))
     phrases = (diagonals.where((F.col("kind") == "phrase") & (F.col("votes") == F.col("template_grams")))
                .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(F.col("first").alias("at"), "label")))
                                    .alias("phrases")))
 
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > max_gap
-    merged = (diagonals.where((F.col("kind") == "notice") & (F.col("votes") > 1))
-              .withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
-              .groupBy("row", "template", "label", "template_grams", "run")
-              .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("template_grams"))
-    length = F.col("last") - F.col("first") + 1
-    spans = (merged.where((share >= min_share) & (length <= F.col("template_grams") + 2 * max_gap))
-             .groupBy("row").agg(F.collect_list(F.struct(
+    chained = (diagonals.where(F.col("kind") == "notice")
+               .withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along)))
+
+    def merged(reach: int) -> Column:
+        """The passage on a diagonal and those up to ``reach`` after it."""
+        near = Window.partitionBy("row", "template", "run").orderBy("diagonal").rangeBetween(0, reach)
+        first, last = F.min("first").over(near), F.max("last").over(near)
+        return F.struct(F.size(F.array_distinct(F.flatten(F.collect_list("places").over(near)))).alias("votes"),
+                        (first - last).alias("shortness"), first.alias("first"), last.alias("last"))
+
+    share_of = lambda votes: F.col(votes) / F.col("template_grams")
+    passages = (chained.select("row", "template", "label", "template_grams", "diagonal",
+                               F.greatest(*(merged(reach) for reach in range(2 * max_gap + 1))).alias("m"))
+                .select("row", "template", "label", "template_grams", "diagonal", "m.*")
+                .where((F.col("votes") > 1) & (share_of("votes") >= min_share))
+                .withColumn("run", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(along))
+                .groupBy("row", "template", "label", "template_grams", "run")
+                .agg(F.max(F.struct("votes", "shortness", "first", "last")).alias("m"))
+                .select("row", "label", "m.votes", "m.first", "m.last", share_of("m.votes").alias("share")))
+    longest = max((len(text) for _, text in notices), default=0)
+    around = Window.partitionBy("row").orderBy("first").rangeBetween(-longest, longest)
+    beaten = F.exists("others", lambda o: (o["label"] != F.col("label")) & (o["votes"] > F.col("votes"))
+                      & (o["first"] <= F.col("last")) & (o["last"] >= F.col("first")))
+    spans = (passages.withColumn("others", F.collect_list(F.struct("label", "votes", "first", "last")).over(around))
+             .where(~beaten).groupBy("row").agg(F.collect_list(F.struct(
                  "label", F.col("first").alias("first_word"), (F.col("last") + GRAM - 1).alias("last_word"),
-                 share.alias("share"))).alias("spans")))
+                 "share")).alias("spans")))
     return (hits.where(F.col("at") == -1).select("row", "doc_id", "n_words")
             .join(phrases, "row", "left").join(spans, "row", "left").drop("row"))
 

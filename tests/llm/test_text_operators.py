@@ -156,6 +156,17 @@ def test_licence_names_and_notices(spark, docs):
     assert [p.label for p in rows[10].phrases] == ["mit"] and rows[3].n_words == 0 and rows[2].spans is None
 
 
+def test_short_licence_notices_with_a_word_more(spark):
+    want = {"licensed under the CC BY 4.0": {"cc-by"}, "licensed under the CC BY-SA 4.0": {"cc-by-sa"},
+            "licensed under a CC BY-NC 4.0": {"cc-by-nc"}, "Licensed under CC BY-SA 4.0": {"cc-by-sa"},
+            "Licensed under CC BY-ND 4.0": {"cc-by-nd"}, "CC BY, CC BY, CC BY, CC BY, CC BY": set(),
+            "Licensed under CC BY 4.0. " * 2: {"cc-by"}}
+    texts = spark.createDataFrame([(i, f"{prose(50, 7)} {t} {prose(51, 7)}") for i, t in enumerate(want)], "doc_id long, text string")
+    found = {r.doc_id: r.spans or [] for r in licenses.scan_licences(texts).collect()}
+    assert [{s.label for s in found[i]} for i in range(len(want))] == list(want.values())
+    assert [(s.first_word, s.last_word) for s in found[0]] == [(7, 13)] and len(found[6]) == 2
+
+
 def test_languages_on_held_out_text():
     r = random.Random(1)
     syllables = {"aa": ["the", "ing", "tion", "er"], "bb": ["sch", "ung", "ein", "keit"], "cc": ["eau", "oux", "lle", "é"]}
