@@ -68,11 +68,12 @@ def line_statistics(text: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 10, max_repeat_percent: int = 20,
-                    max_documents: int = 100, max_removed_share: float = 0.9) -> DataFrame:
+                    max_documents: int = 5, max_line_share: float = 0.05,
+                    max_removed_share: float = 0.9) -> DataFrame:
     """One row per row of ``docs``: its statistics, the base rules' verdict and the final one.
 
-    A line is removed when more than ``max_documents`` distinct rows of one host hold it. A
-    document is rejected when the base rules fail, or when more than ``max_removed_share`` of the
+    A line is removed when more than ``max_line_share`` of the distinct rows of one host hold it, and
+    more than ``max_documents``, which keeps chance repeats on small hosts. A document is rejected when the base rules fail, or when more than ``max_removed_share`` of the
     characters of its lines go. ``removed_lines`` carries the normalised hashes of the removed lines
     (null: none), from which ``without_lines`` cleans a text.
 
@@ -90,7 +91,10 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 10,
 
     spread = (stats.select("host", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
               .groupBy("host", "line").count().where(F.col("count") > max_documents)
-              .select(F.col("host").alias("on_host"), F.col("line").alias("on_line")))
+              .select(F.col("host").alias("on_host"), F.col("line").alias("on_line"), F.col("count").alias("holding")))
+    hosts = stats.groupBy("host").agg(F.count("*").alias("documents"))
+    spread = (spread.join(hosts, F.col("on_host").eqNullSafe(F.col("host")))
+              .where(F.col("holding") > max_line_share * F.col("documents")).select("on_host", "on_line"))
     lines = stats.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*")
     removed = (lines.join(spread, F.col("host").eqNullSafe(F.col("on_host")) & (F.col("line") == F.col("on_line")))
                .groupBy("row").agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines")))

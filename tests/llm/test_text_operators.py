@@ -56,6 +56,14 @@ def test_lines_frequent_on_a_host_deplete_documents(spark):
     assert found[7].removed_chars == len(menu) and found[9].removed_chars == 0
 
 
+def test_lines_are_frequent_by_their_share_of_a_host(spark):
+    pages = [(host, i) for host, size in (("a", 50), ("b", 5000)) for i in range(size)]
+    rows = [(n, f"{host} menu\n" + ("on one page in 25" if i % 25 == 0 else f"page {i}"), host)
+            for n, (host, i) in enumerate(pages)]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.removed_chars for r in found.collect()} == {len("a menu")}
+
+
 def test_near_duplicate_groups(docs):
     def bits(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
