@@ -86,8 +86,9 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 10,
     stats = store.write("statistics", docs.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.col(host).alias("host"),
         F.regexp_count(F.coalesce(text, F.lit("")), F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.length(text).alias("chars"), word_statistics(text).alias("w"), line_statistics(text).alias("l"))
-        .select("row", "doc_id", "host", "chars", "n_symbols", "w.*", "l.*"))
+        word_statistics(text).alias("w"), line_statistics(text).alias("l"))
+        .select("row", "doc_id", "host", "n_symbols", "w.*", "l.*",
+                F.aggregate("l.lines", F.lit(0), lambda total, line: total + line["chars"]).alias("chars")))
 
     spread = (stats.select("host", F.explode(F.array_distinct(F.col("lines.line"))).alias("line"))
               .groupBy("host", "line").count().where(F.col("count") > max_documents)

@@ -64,6 +64,13 @@ def test_lines_are_frequent_by_their_share_of_a_host(spark):
     assert {r.removed_chars for r in found.collect()} == {len("a menu")}
 
 
+def test_pages_of_short_frequent_lines_only_are_rejected(spark):
+    menu = "\n\n".join(["Home", "News", "Login", "Help", "About", "Terms", "Shop", "Jobs", "Press", "Blog", "Map"])
+    rows = [(i, menu if i < 5 else menu + "\n" + prose(60 + i, 100), "a") for i in range(10)]
+    found = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.collect() if r.kept} == {5, 6, 7, 8, 9}
+
+
 def test_near_duplicate_groups(docs):
     def bits(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
