@@ -34,6 +34,8 @@ UNKNOWN_LANGUAGE = "und"
 # Adjacent word pairs are counted in 2 ** 27 cells; the filter made of them takes 16 MB at any input size.
 CELL_BITS = 27
 BITMAP_BITS = 32768  # of one of Spark's bitmaps
+# A task counts so many bytes of text at a time, which takes it some fifteen times as much memory.
+COUNTED_BYTES = 6_000_000
 SPACE, BREAK = 32, 10
 
 
@@ -82,7 +84,7 @@ def _texts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
     languages = pc.fill_null(batch.column("lang"), UNKNOWN_LANGUAGE)
     texts = pc.fill_null(batch.column("text"), "")
     for language in languages.unique().to_pylist():
-        for chunk in chunks(texts.filter(pc.equal(languages, language))):
+        for chunk in chunks(texts.filter(pc.equal(languages, language)), COUNTED_BYTES):
             yield language, chunk
 
 

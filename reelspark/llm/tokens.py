@@ -64,13 +64,13 @@ class WordTokenizer(dict):
                 yield ids[start:stop].tobytes() + end
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """``texts`` in runs of at most ``CHUNK_BYTES``, or of one longer text."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """``texts`` in runs of at most ``size`` bytes, or of one longer text."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + CHUNK_BYTES, side="right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
         yield texts.slice(start, stop - start)
         start = stop
 
