@@ -4,10 +4,10 @@ Each word opens one window of up to four words, padded where its piece of text e
 windows are counted; the counts of all shorter phrases are the sums that Spark's ROLLUP makes over window
 prefixes, since a phrase begins exactly one window per occurrence.
 
-Most windows are rare, and shipping all of them would cost several times the text. So a pass before it
-counts adjacent word pairs in a fixed number of hashed cells, and a window ends before the first pair
-whose cell stays below the least count. A phrase of interest has no such pair, so its counts are exact
-whatever cells collide; a fuller filter only means more windows to sum up.
+Most windows are rare, and shipping all of them would cost several times the text. So two passes before it
+count adjacent words, first pairs and then triples, in a fixed number of hashed cells, and a window ends
+before the first pair or triple whose cell stays below the least count. A phrase of interest has none, so
+its counts are exact whatever cells collide; a fuller filter only means more windows to sum up.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ MIN_COUNT = 30
 CONTAINED_PERCENT = 80
 SCORE_SCALE = 2_000_000
 UNKNOWN_LANGUAGE = "und"
-# Adjacent word pairs are counted in 2 ** 27 cells; the filter made of them takes 16 MB at any input size.
+# Spans of these sizes are counted in 2 ** 27 cells each; a filter made of them takes 16 MB at any input size.
+FILTERED_SIZES = (2, 3)
 CELL_BITS = 27
 BITMAP_BITS = 32768  # of one of Spark's bitmaps
 # A task counts so many bytes of text at a time, which takes it some fifteen times as much memory.
@@ -70,16 +72,37 @@ def words_in_order(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), np.append(piece[1:] == piece[:-1], False)[:len(words)]
 
 
-def pair_cells(words: pa.DictionaryArray, language: str) -> np.ndarray:
-    """The cell of each word and its successor."""
+def word_hashes(words: pa.DictionaryArray, language: str) -> np.ndarray:
     seed = xxhash.xxh64_intdigest(language.encode())
     known = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words.dictionary.to_pylist()),
                         dtype=np.uint64, count=len(words.dictionary))
-    each = known[np.asarray(words.indices)]
-    mixed = (each[:-1] * np.uint64(0x9E3779B97F4A7C15) + each[1:]) * np.uint64(0xD6E8FEB86659FD93)
+    return known[np.asarray(words.indices)]
+
+
+def span_cells(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The cell of every span of ``size`` words."""
+    mixed = hashes[:max(len(hashes) - size + 1, 0)]
+    for lead in range(1, size):
+        mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[lead:][:len(mixed)]) * np.uint64(0xD6E8FEB86659FD93)
     return (mixed >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+def possible_spans(hashes: np.ndarray, joined: np.ndarray, size: int, filters: list[np.ndarray]) -> np.ndarray:
+    """Where a span of ``size`` words begins that lies in one piece and has no shorter span, nor is one
+    itself, that a filter knows to be rare. The filters are for spans of 2, 3 and so on words."""
+    if size == 1:
+        return np.ones(len(hashes), dtype=bool)
+    fits = joined if size == 2 else possible_spans(hashes, joined, size - 1, filters)
+    if size > 2:
+        fits = fits & np.append(fits[1:], False)
+    if size - 2 < len(filters):
+        at = np.flatnonzero(fits)
+        cells = span_cells(hashes, size)[at]
+        fits = np.zeros(len(fits), dtype=bool)
+        fits[at] = filters[size - 2][cells >> 3] >> (cells & 7).astype(np.uint8) & 1
+    return fits
+
+
 def _texts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
     languages = pc.fill_null(batch.column("lang"), UNKNOWN_LANGUAGE)
     texts = pc.fill_null(batch.column("text"), "")
@@ -88,14 +111,16 @@ def _texts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
             yield language, chunk
 
 
-def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """Bitmap of the cells in which adjacent word pairs occur ``min_count`` times or more."""
+def frequent_spans(docs: DataFrame, size: int, shorter: Broadcast, min_count: int) -> np.ndarray:
+    """Bitmap of the cells in which spans of ``size`` words occur ``min_count`` times or more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, texts in _texts_by_language(batch):
                 words, joined = words_in_order(texts)
-                if joined.any():
-                    cells, n = np.unique(pair_cells(words, language)[joined[:-1]], return_counts=True)
+                hashes = word_hashes(words, language)
+                at = np.flatnonzero(possible_spans(hashes, joined, size, shorter.value))
+                if len(at):
+                    cells, n = np.unique(span_cells(hashes, size)[at], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], names=["cell", "n"])
 
     position = F.col("cell") + 1  # Spark numbers the bits of its bitmaps from 1
@@ -110,33 +135,32 @@ def frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
 
 
 def longest_windows(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang``, four word columns and ``n``: how often each padded window opens at a word.
-
-    A task counts the windows of some megabytes of text at a time, so a window may come several times.
-    """
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_pairs(docs, min_count))
+    """``lang``, four word columns and ``n``: how often each padded window opens at a word."""
+    context = docs.sparkSession.sparkContext
+    filters: list[np.ndarray] = []
+    for size in FILTERED_SIZES:
+        filters = filters + [frequent_spans(docs, size, context.broadcast(filters), min_count)]
+    frequent = context.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = frequent.value
         for batch in batches:
             for language, texts in _texts_by_language(batch):
                 words, joined = words_in_order(texts)
                 if not len(words):
                     continue
-                cells = pair_cells(words, language)
-                joined[:-1] &= (bitmap[cells >> 3] >> (cells & 7).astype(np.uint8) & 1).astype(bool)
-                codes, reach, columns = np.asarray(words.indices), np.ones(len(words), dtype=bool), {}
+                hashes, codes, columns = word_hashes(words, language), np.asarray(words.indices), {}
                 for lead, name in enumerate(WORDS):
-                    columns[name] = pa.array(np.append(codes[lead:], codes[:lead]), mask=~reach)
-                    reach &= np.append(joined[lead:], np.zeros(min(lead, len(joined)), dtype=bool))
+                    reached = possible_spans(hashes, joined, lead + 1, frequent.value)
+                    columns[name] = pa.array(np.append(codes[lead:], codes[:lead]), mask=~reached)
                 found = pa.table(columns).group_by(WORDS, use_threads=False).aggregate([([], "count_all")])
                 spelled = words.dictionary.cast(pa.string())
                 yield from pa.table(
                     {"lang": pa.repeat(language, len(found))} | {w: spelled.take(found[w]) for w in WORDS}
                     | {"n": found["count_all"]}).combine_chunks().to_batches()
 
-    return docs.select("lang", "text").mapInArrow(
+    windows = docs.select("lang", "text").mapInArrow(
         count, "lang string, " + ", ".join(f"{w} string" for w in WORDS) + ", n long")
+    return windows.groupBy("lang", *WORDS).agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, min_count: int) -> DataFrame:
