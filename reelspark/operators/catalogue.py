@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import clean_text
@@ -34,6 +34,30 @@ def merge_films(rows: DataFrame, current: DataFrame | None = None) -> DataFrame:
     return merged.select("mid", *[F.col(f"_best.{c}").alias(c) for c in FILM_TEXT_FIELDS], "copies")
 
 
+def merge_changes(known: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """All changes of the catalogue so far, cleaned, one per film and time of sending: the one with the
+    largest ``change_id``. Changes that alter nothing stay too, as one that arrives late may turn them
+    into a return to earlier content."""
+    cleaned = changes.select("change_id", "mid", "sent_at", *[clean_text(c).alias(c) for c in FILM_TEXT_FIELDS])
+    rows = cleaned if known is None else known.select(*cleaned.columns).unionByName(cleaned)
+    last = F.max(F.struct("change_id", *FILM_TEXT_FIELDS)).alias("last")
+    return rows.groupBy("mid", "sent_at").agg(last).select("mid", "sent_at", "last.*")
+
+
+def film_versions(changes: DataFrame) -> DataFrame:
+    """Every version of each film's row with its period of validity, from the table of ``merge_changes``.
+
+    A film's changes meet in one task in order of time, which keeps one row at a time in memory.
+    """
+    in_time = Window.partitionBy("mid").orderBy("sent_at")
+    content = F.struct(*FILM_TEXT_FIELDS)
+    # The struct is never null, so a null before it means that there is no earlier change.
+    starts = changes.withColumn("_before", F.lag(content).over(in_time)).where(~F.col("_before").eqNullSafe(content))
+    return starts.select("mid", F.row_number().over(in_time).cast("int").alias("version"),
+                         F.col("sent_at").alias("valid_from"), F.lead("sent_at").over(in_time).alias("valid_to"),
+                         *FILM_TEXT_FIELDS)
+
+
 def film_conflicts(rows: DataFrame) -> DataFrame:
     """Film ids sent more than once whose cleaned copies differ: copies, variants, fields.
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelspark.operators.joins import maybe_broadcast
+
 
 def top_k(df: DataFrame, key: str | list[str], order: list[Column], k: int | None,
           rank_col: str = "rank") -> DataFrame:
@@ -32,3 +34,21 @@ def ranked_list(df: DataFrame, key: str, rank_col: str, fields: list[str],
             .agg(gathered.alias("_l"))
             .select(key, F.transform("_l", lambda x: F.struct(*[x[f].alias(f) for f in fields]))
                     .alias(out_col)))
+
+
+def fill_from_ranking(places: DataFrame, taken: DataFrame, ranking: DataFrame) -> DataFrame:
+    """``(uid, place, mid)``: for each user the first ``open`` films of one shared ranking that aren't taken.
+
+    ``places`` has one row per user with the number ``open`` of places, ``taken`` the pairs ``(uid, mid)`` to
+    leave out, and ``ranking`` every film once with its ``position`` from 1. A user's places lie within the
+    first ``open`` positions plus one for each film taken, so the ranking is read only so deep for each.
+    """
+    ranking = maybe_broadcast(ranking.select("mid", "position"))
+    blocked = (taken.select("uid", "mid").distinct().join(ranking, "mid")
+               .groupBy("uid").agg(F.collect_list("position").alias("_blocked")))
+    blocked_or_none = F.coalesce("_blocked", F.array().cast("array<int>"))
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.col("open") + F.size(blocked_or_none)), blocked_or_none),
+                   F.lit(1), F.col("open"))
+    return (places.where(F.col("open") > 0).join(blocked, "uid", "left")
+            .select("uid", F.posexplode(free).alias("_at", "position"))
+            .join(ranking, "position").select("uid", (F.col("_at") + 1).alias("place"), "mid"))

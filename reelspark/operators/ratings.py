@@ -75,6 +75,35 @@ def current_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
     return latest_state(valid)
 
 
+def merge_removals(state: DataFrame | None, valid: DataFrame | None, removals: DataFrame | None) -> DataFrame:
+    """Fold ratings and removals into ``(uid, mid, latest, removed_at)``: each pair's latest rating, with
+    ties as in ``latest_state``, and its last removal.
+
+    A removal cancels all ratings up to its time. If it cancels the latest it cancels every other, so these
+    two are all there is to remember, and batches may come in any order, size and number.
+    """
+    rating = "struct<rated_at: timestamp, received_at: timestamp, score: double>"
+    parts = []
+    if state is not None:
+        parts.append(state.select("uid", "mid", "latest", "removed_at"))
+    if valid is not None:
+        parts.append(valid.select("uid", "mid", F.struct("rated_at", "received_at", "score").cast(rating).alias("latest"),
+                                  F.lit(None).cast("timestamp").alias("removed_at")))
+    if removals is not None:
+        parts.append(removals.select("uid", "mid", F.lit(None).cast(rating).alias("latest"), "removed_at"))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy("uid", "mid").agg(F.max("latest").alias("latest"), F.max("removed_at").alias("removed_at"))
+
+
+def without_removed(state: DataFrame) -> DataFrame:
+    """The ratings of a table made by ``merge_removals`` that no removal cancels."""
+    stands = F.col("latest").isNotNull() & (F.col("removed_at").isNull()
+                                            | (F.col("latest.rated_at") > F.col("removed_at")))
+    return state.where(stands).select("uid", "mid", "latest.score", "latest.rated_at")
+
+
 def film_rating_stats(current: DataFrame) -> DataFrame:
     """Per film: raters, mean score, sample deviation (null for one rater), share of scores >= 4."""
     return (current.groupBy("mid")

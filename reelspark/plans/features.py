@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.text import strip_controls
 from reelspark.operators import encoding as E
-from reelspark.operators.impressions import dedupe_impressions
+from reelspark.operators.impressions import dedupe_impressions, with_next_rating
+from reelspark.operators.ratings import validate_ratings
+from reelspark.plans.ratings import load_ratings
 from reelspark.session import TableStore
 from reelspark.sources.tables import read_table
 
@@ -149,6 +151,13 @@ def impressions_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.for_run(spark, "impressions_dedupe").write("impressions", result)
 
 
+def impression_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film shown to a user, the rating that user gave it next, if any."""
+    valid, _ = validate_ratings(load_ratings(spark, data_dir), read_table(spark, data_dir, "films"))
+    shown = load_impressions(spark, data_dir).select("imp_id", "uid", "mid", "shown_at").dropDuplicates(["imp_id"])
+    return with_next_rating(shown, valid)
+
+
 def click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-through rate per device and slot over distinct impressions."""
     distinct = dedupe_impressions(load_impressions(spark, data_dir))

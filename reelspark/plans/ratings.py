@@ -16,7 +16,7 @@ from reelspark.operators import ratings as R
 from reelspark.operators.catalogue import merge_films
 from reelspark.operators.joins import maybe_broadcast
 from reelspark.operators.ranking import ranked_list, top_k
-from reelspark.session import TableStore
+from reelspark.session import TableStore, input_fingerprint
 from reelspark.sources.tables import read_table
 
 CURRENT_COLUMNS = ["uid", "mid", "score", "rated_at", "versions"]
@@ -31,14 +31,43 @@ def load_films(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_ratings_table(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Validate every rating and fold the valid rows into the current-ratings table.
+    """The current-ratings table of ``data_dir``, with rating files merged in that it doesn't hold yet.
 
-    The table is published as a new version in ``store``; readers keep seeing the previous
-    version until the new one is complete.
+    Readers keep seeing the previous version until the new one is complete. A changed catalogue can make
+    other ratings valid, so it rebuilds the table.
     """
-    store = store or TableStore.for_run(spark, "current_ratings")
-    current = R.current_ratings(load_ratings(spark, data_dir), load_films(spark, data_dir))
-    return store.write("current_ratings", current)
+    store = store or TableStore.published(spark, data_dir)
+    films = load_films(spark, data_dir)
+    return store.merge_new_files(
+        "current_ratings", {"ratings": f"{data_dir.rstrip('/')}/film_ratings.parquet"},
+        lambda current, new: R.merge_latest(current, R.validate_ratings(new["ratings"].select(*R.RATING_COLUMNS), films)[0]),
+        context=input_fingerprint(spark, [f"{data_dir.rstrip('/')}/films.parquet"]))
+
+
+def film_table(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """One cleaned row per film id, with catalogue files merged in that the table doesn't hold yet."""
+    store = store or TableStore.published(spark, data_dir)
+    return store.merge_new_files("films", {"films": f"{data_dir.rstrip('/')}/films.parquet"},
+                                 lambda current, new: merge_films(new["films"], current))
+
+
+def ratings_with_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings without those that users took back; a later rating brings the pair back.
+
+    New rating and removal files are merged into a table that remembers each pair's last removal, so a
+    rating that arrives late but was made before it stays out.
+    """
+    base, films = data_dir.rstrip("/"), load_films(spark, data_dir)
+
+    def merge(current: DataFrame | None, new: dict[str, DataFrame]) -> DataFrame:
+        valid = R.validate_ratings(new["ratings"].select(*R.RATING_COLUMNS), films)[0] if "ratings" in new else None
+        return R.merge_removals(current, valid, new.get("removals"))
+
+    state = TableStore.published(spark, data_dir).merge_new_files(
+        "ratings_and_removals",
+        {"ratings": f"{base}/film_ratings.parquet", "removals": f"{base}/rating_removals.parquet"}, merge,
+        context=input_fingerprint(spark, [f"{base}/films.parquet"]))
+    return R.without_removed(state)
 
 
 def ratings_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import normalize_tag, strip_controls, whitespace_tokens
-from reelspark.operators.catalogue import film_conflicts, merge_films
+from reelspark.operators.catalogue import film_conflicts, film_versions, merge_changes
 from reelspark.operators.textfeatures import (count_terms_per_row, fit_word_vectors, mean_word_vectors, top_terms_of_lists,
                                               word_vector_table)
+from reelspark.plans.ratings import film_table
 from reelspark.session import TableStore, checkpoint_root, input_fingerprint, save_model, saved_model_path
 from reelspark.sources.tables import read_table
 
@@ -103,8 +104,16 @@ def document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per film id, merged into the film table."""
-    store = TableStore.for_run(spark, "catalogue_merge")
-    return store.write("films", merge_films(load_films(spark, data_dir)))
+    return film_table(spark, data_dir)
+
+
+def catalogue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each film's catalogue row with its period of validity; new changes are merged into
+    the changes known so far, so one that arrives late repairs the versions around it."""
+    changes = TableStore.published(spark, data_dir).merge_new_files(
+        "film_changes", {"changes": f"{data_dir.rstrip('/')}/film_changes.parquet"},
+        lambda known, new: merge_changes(known, new["changes"]))
+    return film_versions(changes)
 
 
 def catalogue_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

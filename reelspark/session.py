@@ -12,6 +12,7 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +84,12 @@ class TableStore:
     def for_run(cls, spark: SparkSession, job: str) -> "TableStore":
         return cls(spark, run_folder(spark, job))
 
+    @classmethod
+    def published(cls, spark: SparkSession, data_dir: str) -> "TableStore":
+        """The tables kept for ``data_dir``, at the same address in every run."""
+        source = hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+        return cls(spark, f"{checkpoint_root(spark)}/reelspark/published/{source}")
+
     def _complete_attempt(self, version_path: str) -> str | None:
         for attempt in list_dirs(self.spark, version_path):
             path = f"{version_path}/{attempt}"
@@ -134,6 +141,38 @@ class TableStore:
         out.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def merge_new_files(self, name: str, inputs: dict[str, str],
+                        merge: Callable[[DataFrame | None, dict[str, DataFrame]], DataFrame],
+                        context: str = "") -> DataFrame:
+        """Merge the input files that ``name`` doesn't hold yet into it and return the table.
+
+        ``inputs`` maps a name to the path of a parquet table, and ``merge`` takes the current table and
+        the new rows of each input that has any. Which files a version holds is written beside it first,
+        under the same version, so a run that is lost in between is repeated whole and no file counts
+        twice. When a merged file has changed or gone, or ``context`` has (a digest of what else the
+        table depends on), the table is built anew from all files. Readers see the last complete version
+        all the while. The list has one entry per input file, like the listing of any scan.
+        """
+        files = {(source, path, state) for source, table in inputs.items()
+                 for path, state in _data_files(self.spark, table)}
+        wanted = files | {("context", context, "")}
+        held: set[tuple] = set()
+        versions = self._complete(name)
+        if versions:
+            listed = self._complete_attempt(f"{self.root}/{name}_inputs/{versions[-1][0]}")
+            held = {tuple(row) for row in self.spark.read.parquet(listed).collect()} if listed else set()
+        keeps = bool(held) and held <= wanted
+        current = self.spark.read.parquet(versions[-1][1]) if keeps else None
+        fresh = files - held if keeps else files
+        if keeps and not fresh:
+            return current
+        batches = {source: self.spark.read.parquet(*sorted(path for s, path, _ in fresh if s == source))
+                   for source in inputs if any(s == source for s, _, _ in fresh)}
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+        self.write(f"{name}_inputs", self.spark.createDataFrame(
+            sorted(wanted), "source string, path string, state string"), partitions=1, version=version)
+        return self.write(name, merge(current, batches), version=version)
+
     def versions(self, name: str) -> list[str]:
         """Names of the complete versions of ``name``, oldest first."""
         return [v for v, _ in self._complete(name)]
@@ -182,6 +221,17 @@ def save_model(model, folder: str) -> str:
     return path
 
 
+def _data_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """Each data file under ``path`` with its size and modification time."""
+    fs, jpath = _hadoop_fs(spark, path)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        st = files.next()
+        if not st.getPath().getName().startswith(("_", ".")):
+            found.append((st.getPath().toString(), f"{st.getLen()}:{st.getModificationTime()}"))
+    return found
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short digest of the files under ``paths`` (names, sizes, modification times).
 
