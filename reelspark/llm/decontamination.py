@@ -27,9 +27,10 @@ BESIDE = 2
 # Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 # The rest of a word; a number keeps its inner points.
-REST = r"[\p{L}\p{M}\p{N}]*(?:(?<=[0-9])[.,:/][0-9][\p{L}\p{M}\p{N}]*)*"
+# Repetitions never give anything back: Java would keep each one on its stack in case they had to.
+REST = r"[\p{L}\p{M}\p{N}]*+(?:(?<=[0-9])[.,:/][0-9][\p{L}\p{M}\p{N}]*+)*+"
 # A capitalised word inside a sentence, with the capitalised words that follow it.
-NAMES = rf"\p{{Lu}}(?<=[\p{{Ll}}\p{{N}},] .){REST}(?:[ '’-]\p{{Lu}}{REST})*"
+NAMES = rf"\p{{Lu}}(?<=[\p{{Ll}}\p{{N}},] .){REST}(?:[ '’-]\p{{Lu}}{REST})*+"
 
 
 def spaced(text: Column) -> Column:
@@ -42,7 +43,7 @@ def template_words(text: Column) -> Column:
     """Lower-case words of ``text`` with a placeholder for each number, for a unit that follows a
     number, and for each run of capitalised words inside a sentence."""
     text = spaced(text)
-    numbers = F.regexp_replace(text, r"[0-9]+(?:[.,:/][0-9]+)*", NUMBER)
+    numbers = F.regexp_replace(text, r"[0-9]++(?:[.,:/][0-9]++)*+", NUMBER)
     units = F.regexp_replace(numbers, rf"(?<=0 )(?:{'|'.join(UNITS)})\b", UNIT)
     typed = F.when(text.rlike("[0-9]"), units).otherwise(text)
     names = F.regexp_replace(typed, NAMES, NAME)

@@ -249,3 +249,10 @@ def test_empty_tables(spark, docs):
         assert found.count() == 0
     assert decontamination.without_leaks(docs, items).count() == docs.count()
     assert perplexity.judge_by_perplexity(docs, labels).where("kept").count() == docs.where(r"text rlike '\\S'").count()
+
+
+def test_benchmark_search_takes_endless_names_and_numbers(spark):
+    texts = ["in " + "Anna Berg " * 50_000, "sum " + ",".join(map(str, range(50_000))), "see " + "A1.2.3 " * 30_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "How far do the two trains travel before they meet at noon?")], "item_id long, text string")
+    assert decontamination.benchmark_leaks(docs, items).collect() == []
