@@ -11,9 +11,12 @@ from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_GAP = 64 * 1024
 MAX_READ = 8 * 1024 * 1024
+TASK_BYTES = 8 * 1024 * 1024
 
 
 def create(folder: str, suffix: str):
@@ -24,6 +27,14 @@ def create(folder: str, suffix: str):
     return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}", compression=None)
 
 
+def in_reading_order(ranges: DataFrame, length: str) -> DataFrame:
+    """``ranges`` sorted by ``address`` and ``offset``, dealt to tasks by the bytes they have to read. Left to
+    itself Spark would go by the size of these few rows and put them all into one task."""
+    size = ranges.agg(F.sum(length)).first()[0] or 0
+    return (ranges.repartitionByRange(max(1, -(-size // TASK_BYTES)), "address", "offset")
+            .sortWithinPartitions("address", "offset"))
+
+
 def read_ranges(ranges: Iterator[tuple[str, int, int]]) -> Iterator[bytes]:
     """The bytes of each ``(address, offset, length)``, given in order of address and offset.
 

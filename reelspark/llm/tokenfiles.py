@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.llm.rans import FrequencyTable, checksum, decode_block, encode_block
-from reelspark.llm.sharedfiles import create, read_ranges
+from reelspark.llm.sharedfiles import create, in_reading_order, read_ranges
 from reelspark.llm.tokens import tokenizer_path, word_tokenizer
 from reelspark.session import TableStore, run_folder
 from reelspark.sources.tables import read_table
@@ -129,8 +129,7 @@ def read_token_files(index: DataFrame, id_type: str = "long") -> DataFrame:
                     ["doc_id", "start", "ids"])
 
     stripes = index.select("address", "offset", "bytes", "start")
-    return (stripes.repartitionByRange("address", "offset").sortWithinPartitions("address", "offset")
-            .mapInArrow(read, f"doc_id {id_type}, start long, ids binary"))
+    return in_reading_order(stripes, "bytes").mapInArrow(read, f"doc_id {id_type}, start long, ids binary")
 
 
 def documents_from_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.llm.sharedfiles import create, read_ranges
+from reelspark.llm.sharedfiles import create, in_reading_order, read_ranges
 from reelspark.operators.joins import maybe_broadcast
 from reelspark.session import TableStore, run_folder
 from reelspark.sources.tables import read_table
@@ -112,8 +112,7 @@ def read_archives(index: DataFrame) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return (index.select("address", "offset", "length").repartitionByRange("address", "offset")
-            .sortWithinPartitions("address", "offset")
+    return (in_reading_order(index.select("address", "offset", "length"), "length")
             .mapInArrow(read, "page_id long, url string, record_type string, payload_bytes long, "
                               "payload_digest string, refers_to long, payload binary"))
 
