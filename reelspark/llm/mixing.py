@@ -72,27 +72,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_s
     targets = source_targets(weighted.withColumn("_total", everything * F.lit(float(total_share))),
                              F.col("_total"), max_repeats).drop("_total")
 
-    # Words that the partial repetition takes of each source, and of each part of it.
+    # The partial repetition takes a source's parts in order, up to somewhere within part ``_cut``.
     rounds = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("long")
-    targets = store.write("targets", targets.withColumn("repeats", rounds).withColumn(
-        "rest", F.round(F.col("target") - F.col("repeats") * F.col("source_size")).cast("long")))
-    named = [F.col(c).alias(f"_{c}") for c in ("source", "source_size", "target", "repeats", "rest")]
+    rest = F.round(F.col("target") - F.col("repeats") * F.col("source_size")).cast("long")
+    targets = store.write("targets", targets.withColumn("repeats", rounds).withColumn("rest", rest).select(
+        *(F.col(c).alias(f"_{c}") for c in ("source", "source_size", "target", "repeats", "rest"))))
     same_source = F.col("source").eqNullSafe(F.col("_source"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begun = (parts.withColumn("_begin", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
-             .join(maybe_broadcast(targets.select(*named)), same_source).drop("_source"))
-    quota = begun.select(
-        F.col("source").alias("_source"), F.col("part").alias("_part"), "_source_size", "_target", "_repeats",
-        F.greatest(F.lit(0), F.least("part_size", F.col("_rest") - F.col("_begin"))).alias("_quota"), "part_size")
-    placed = (sized.withColumn("part", part)
-              .join(maybe_broadcast(quota), same_source & (F.col("part") == F.col("_part"))))
-
-    # Only the part that the quota ends in is cut; its documents go in order of their draw.
-    cut = (F.col("_quota") > 0) & (F.col("_quota") < F.col("part_size"))
-    ahead = (Window.partitionBy("source", "part").orderBy("draw", "doc_id", "size")
+    cuts = (parts.withColumn("begin", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)))
+            .join(maybe_broadcast(targets), same_source).where(F.col("begin") <= F.col("_rest"))
+            .groupBy("_source", "_source_size", "_target", "_repeats")
+            .agg(F.max(F.struct("part", (F.col("_rest") - F.col("begin")).alias("room"))).alias("_cut")))
+    placed = sized.withColumn("part", part).join(maybe_broadcast(cuts), same_source)
+
+    # Only that part's documents have to be put in order, by their draw.
+    cut = F.col("part") == F.col("_cut.part")
+    ahead = (Window.partitionBy("source").orderBy("draw", "doc_id", "size")
              .rowsBetween(Window.unboundedPreceding, -1))
-    room = F.col("_quota") - F.coalesce(F.sum("size").over(ahead), F.lit(0))
-    more = (placed.where(~cut).withColumn("more", F.when(F.col("_quota") > 0, F.col("size")).otherwise(F.lit(0)))
+    room = F.col("_cut.room") - F.coalesce(F.sum("size").over(ahead), F.lit(0))
+    more = (placed.where(~cut).withColumn("more", F.when(F.col("part") < F.col("_cut.part"), F.col("size")).otherwise(F.lit(0)))
             .unionByName(placed.where(cut).withColumn("more", F.greatest(F.lit(0), F.least("size", room)))))
     full = (F.col("more") == F.col("size")) & (F.col("size") > 0)
     return more.select(
