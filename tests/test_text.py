@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
-from pyspark.ml.feature import HashingTF, Tokenizer
-from pyspark.sql import functions as F
+from pyspark.ml.feature import Tokenizer
 
-from reelspark.functions.hashing import key_hash_percent, murmur3_x86_32, term_bucket
+from reelspark.functions.hashing import key_hash_percent
 from reelspark.functions.text import clean_text, whitespace_tokens
 from reelspark.operators.textfeatures import hashed_counts, tfidf, token_rows
 
@@ -33,19 +33,30 @@ def test_tokens_match_ml_tokenizer(spark):
     assert ours == theirs
 
 
-def test_murmur3_known_values():
-    # Standard MurmurHash3 x86 32-bit test vectors for seed 0 (0x0, 0x3c2569b2, 0xb3dd93fa, 0xc0363e43), signed.
-    assert list(murmur3_x86_32([b"", b"a", b"abc", b"Hello, world!"], seed=0)) == [
-        0, 1009084850, -1277324294, -1070186941]
-
-
-def test_term_bucket_matches_hashing_tf(spark):
-    terms = ["action", "sci-fi", "drama", "film-noir", "ünïcödé", "(no", "listed)", "", "x" * 50, "日本"]
-    df = spark.createDataFrame([(i, [t]) for i, t in enumerate(terms)], "id int, w array<string>")
-    tf = HashingTF(inputCol="w", outputCol="v", numFeatures=50).transform(df)
-    theirs = {r["id"]: int(r["v"].indices[0]) for r in tf.collect()}
-    ours = {r["id"]: r["b"] for r in df.select("id", term_bucket(F.col("w")[0], 50).alias("b")).collect()}
-    assert ours == theirs
+def murmur3(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3 of the x86 kind."""
+    mask, rotl = 0xFFFFFFFF, lambda x, r: (x << r | x >> 32 - r) & 0xFFFFFFFF
+    h = seed
+    for i in range(0, len(data), 4):
+        block = data[i:i + 4]
+        h ^= rotl(int.from_bytes(block, "little") * 0xCC9E2D51 & mask, 15) * 0x1B873593 & mask
+        h = (rotl(h, 13) * 5 + 0xE6546B64) & mask if len(block) == 4 else h
+    h ^= len(data)
+    h = (h ^ h >> 16) * 0x85EBCA6B & mask
+    h = (h ^ h >> 13) * 0xC2B2AE35 & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h >> 31 else h
+
+
+def test_terms_are_counted_per_hash_bucket(spark):
+    # Published test vectors for seed 0.
+    assert [murmur3(x, 0) for x in (b"", b"a", b"abc", b"Hello, world!")] == [0, 1009084850, -1277324294, -1070186941]
+    terms = ["action", "sci-fi", "drama", "film-noir", "ünïcödé", "(no", "listed)", "", "x" * 50, "日本", "drama"]
+    tokens = spark.createDataFrame([(1, t) for t in terms] + [(2, "drama")], "mid long, token string")
+    for buckets in (5, 50, 1 << 18):
+        expected = Counter((mid, murmur3(t.encode()) % buckets) for mid, t in [(1, t) for t in terms] + [(2, "drama")])
+        found = {(x.mid, x.bucket): x.tf for x in hashed_counts(tokens, "mid", buckets).collect()}
+        assert found == expected
 
 
 def test_tfidf_weights(spark):
