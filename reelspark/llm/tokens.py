@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 ID_TYPE = np.dtype("<u4")
 VOCABULARY = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 CHUNK_BYTES = 24_000_000
 PUNCTUATION = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
 
