@@ -225,15 +225,27 @@ def test_bits_of_texts_match_a_word_by_word_sum(spark, docs):
         for trigram in spell(word):
             cube[trigram] += 1
     chance = perplexity.kneser_ney(cube)
-    total, of_count = sum(count.values()), Counter(count.values())
-    discount = perplexity.kneser_ney_discounts([of_count[k] for k in (1, 2, 3, 4)])
-    free = sum(discount[min(n, 3)] for n in count.values()) / total
-
-    def bits(word):
+    discounts = lambda counts: perplexity.kneser_ney_discounts([Counter(counts.values())[k] for k in (1, 2, 3, 4)])
+    of_word = discounts(count)
+
+    # Pairs of words that both occur twice; those seen twice are kept and explain a part of the words' counts.
+    pairs = Counter(p for d in trusted.collect() for ws in [d.text.encode().split()] for p in zip(ws, ws[1:])
+                    if min(count[p[0]], count[p[1]]) > 1)
+    of_pair = discounts(pairs)
+    kept = {p: n - of_pair[min(n, 3)] for p, n in pairs.items() if n > 1}
+    assert kept
+    left = {w: n - sum(k for p, k in kept.items() if p[1] == w) for w, n in count.items()}
+    free = sum(min(left[w], of_word[min(n, 3)]) for w, n in count.items())
+
+    def chance_of(word, before):
         spelled = perplexity.np.prod([chance[t] for t in spell(word)])
-        return -perplexity.np.log2((count[word] - discount[min(count[word], 3)]) / total + free * spelled)
+        alone = (max(left.get(word, 0) - of_word[min(count[word], 3)], 0) + free * spelled) / sum(left.values())
+        if before not in count:
+            return alone
+        passed_on = 1 - sum(k for p, k in kept.items() if p[0] == before) / count[before]
+        return kept.get((before, word), 0) / count[before] + passed_on * alone
 
-    want = sorted((len(ws) + sum(map(len, ws)), sum(map(bits, ws)))
+    want = sorted((len(ws) + sum(map(len, ws)), -sum(perplexity.np.log2(chance_of(w, b)) for b, w in zip([None, *ws], ws)))
                   for ws in ((d.text or "").encode().split() for d in docs.collect()))
     found = perplexity.score_documents(docs, trusted.selectExpr("text", "0 as toxic"), TableStore.for_run(spark, "test")).collect()
     assert perplexity.np.allclose(sorted((r.bytes, r.bits) for r in found), want, rtol=1e-4)
