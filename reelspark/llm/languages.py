@@ -107,15 +107,27 @@ def train(texts: list[str], labels: list[str], dimensions: int = 8, epochs: int
     return model
 
 
-def fit_languages(labelled: DataFrame, per_language: int = 800, max_languages: int = 200) -> LanguageModel:
-    """Train on up to ``per_language`` texts of each of the ``max_languages`` most frequent languages
-    in ``labelled(doc_id, text, lang)``. Texts and labels alone enter the model; the id picks the sample."""
+def fit_languages(labelled: DataFrame, per_language: int = 800, max_texts: int = 160_000,
+                  max_bytes: int = 256 << 20) -> LanguageModel:
+    """Train on up to ``per_language`` texts of each language in ``labelled(doc_id, text, lang)``.
+
+    With many languages each gets an equal part of ``max_texts`` and ``max_bytes``, but one text at least;
+    texts longer than that part of the bytes are not trained on. Texts and labels alone enter the model;
+    the id picks the sample. Rows that repeat an id and language count once.
+    """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
+    languages = max(1, known.agg(F.count_distinct("lang")).first()[0])
+    texts, size = max(1, min(per_language, max_texts // languages)), max_bytes // languages
+    # About twice as many ids as needed pass by their hash alone, so that no task ranks a whole language.
+    ids = known.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) / (1 << 32)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.select("doc_id", "lang").join(F.broadcast(frequent), "lang")
-              .withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= per_language).select("doc_id", "lang"))
-    rows = known.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("text", "lang").collect()
+    rows = (known.where(F.octet_length("text") <= size).join(F.broadcast(ids), "lang")
+            .where(chance * F.col("ids") <= 2 * texts + 50)
+            .groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+            .withColumn("n", F.row_number().over(by_hash))
+            .withColumn("bytes", F.sum(F.octet_length("text")).over(by_hash.rowsBetween(Window.unboundedPreceding, 0)))
+            .where((F.col("n") <= texts) & (F.col("bytes") <= size)).select("text", "lang").collect())
     rows.sort(key=lambda r: (r.lang, r.text))
     return train([r.text for r in rows], [r.lang for r in rows])
 

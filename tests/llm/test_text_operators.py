@@ -251,6 +251,33 @@ def test_bits_of_texts_match_a_word_by_word_sum(spark, docs):
     assert perplexity.np.allclose(sorted((r.bytes, r.bits) for r in found), want, rtol=1e-4)
 
 
+def test_languages_are_learned_from_a_bounded_sample(spark, monkeypatch):
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
+
+    def text(lang: str, seed: int) -> str:
+        r = random.Random(seed)
+        return " ".join("".join(r.choice(letters[lang]) for _ in range(5)) for _ in range(30))
+
+    # One language has most rows, one id repeats, and some rows lack an id, a text or a language.
+    rows = [(i, text("aa", i), "aa") for i in range(3000)] + [(5, text("aa", 5), "aa")] * 500
+    rows += [(i, text(lang, i), lang) for lang in ("bb", "cc") for i in range(4000, 4060)]
+    rows += [(None, text("bb", 1), "bb"), (1, None, "aa"), (2, text("cc", 2), None), (3, text("cc", 3) * 9000, "cc")]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    taken, train = [], languages.train
+    monkeypatch.setattr(languages, "train", lambda texts, names: taken.append(Counter(names)) or train(texts, names))
+    model = languages.fit_languages(labelled, per_language=100, max_bytes=3 << 20)
+    assert taken.pop() == {"aa": 100, "bb": 61, "cc": 60}
+    languages.fit_languages(labelled, max_texts=30)
+    assert taken.pop() == {"aa": 10, "bb": 10, "cc": 10}
+
+    new = [(i, text(lang, i), lang) for lang in letters for i in range(9000, 9020)] + [(1, None, None), (2, "", None), (3, "12 %", None)]
+    asked = spark.createDataFrame(new, "doc_id long, text string, lang string")
+    found = languages.predict_languages(asked, model, "doc_id", "lang").collect()
+    assert len(found) == len(new) and all(r.lang_pred == (r.lang or "und") and 0 <= r.score <= 1 for r in found)
+    none = labelled.limit(0)
+    assert languages.predict_languages(none, languages.fit_languages(none), "doc_id").count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
