@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.hashing import key_hash_percent
 from reelspark.operators import factors as M
 from reelspark.operators.corated import co_rated_pairs, film_similarities, item_based_recommendations
+from reelspark.operators.explanations import explain_recommendations
 from reelspark.operators.ranking import fill_from_ranking, ranked_list
 from reelspark.operators.ratings import film_rating_stats
 from reelspark.operators.similarity import dense_cosine_neighbours
@@ -62,6 +63,14 @@ def unseen_user_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableStore.for_run(spark, "unseen_user_recs").write("user_recs", recs)
 
 
+def recs_explained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recommended unseen film, the three films the user rated that speak for it most."""
+    recs = unseen_user_recs(spark, data_dir)
+    reasons = explain_recommendations(recs, current_ratings_table(spark, data_dir), rating_model(spark, data_dir).itemFactors,
+                                      M.REG_PARAM)
+    return TableStore.for_run(spark, "recs_explained").write("reasons", reasons)
+
+
 def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and film factor tables of the rating model."""
     return M.factor_table(rating_model(spark, data_dir))

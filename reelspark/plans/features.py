@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.text import strip_controls
 from reelspark.operators import encoding as E
+from reelspark.operators.history import rating_changes, with_known_history
 from reelspark.operators.impressions import dedupe_impressions, with_next_rating
 from reelspark.operators.ratings import validate_ratings
 from reelspark.plans.ratings import load_ratings
@@ -158,6 +159,15 @@ def impression_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_next_rating(shown, valid)
 
 
+def click_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each film shown, what was known about user and film just before: training rows for click models."""
+    valid, _ = validate_ratings(load_ratings(spark, data_dir), read_table(spark, data_dir, "films"))
+    changes = TableStore.for_run(spark, "click_training_rows").write("rating_changes", rating_changes(valid))
+    shown = (load_impressions(spark, data_dir).select("imp_id", "uid", "mid", "shown_at", "clicked")
+             .dropDuplicates(["imp_id"]))
+    return with_known_history(shown, changes)
+
+
 def click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click-through rate per device and slot over distinct impressions."""
     distinct = dedupe_impressions(load_impressions(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reelspark.functions.text import strip_controls
 from reelspark.operators import ratings as R
 from reelspark.operators.catalogue import merge_films
+from reelspark.operators.fairscores import fair_scores
 from reelspark.operators.joins import maybe_broadcast
 from reelspark.operators.ranking import ranked_list, top_k
 from reelspark.session import TableStore, input_fingerprint
@@ -90,6 +91,11 @@ def film_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.film_rating_stats(current_ratings_table(spark, data_dir))
 
 
+def fair_film_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film scores that allow for strict and generous raters and for films with few ratings."""
+    return fair_scores(current_ratings_table(spark, data_dir), TableStore.for_run(spark, "fair_film_scores"))
+
+
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-user count of current ratings, mean score and first and last rating time."""
     return R.user_activity(current_ratings_table(spark, data_dir))
