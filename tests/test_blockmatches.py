@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from reelspark.operators import blockmatches
 from reelspark.operators.blockmatches import best_matches
 
 
@@ -51,3 +52,17 @@ def test_best_products_leave_out_what_a_query_skips(spark):
     for i, u in users.items():
         best = sorted((-np.float32((u.astype(float) * f.astype(float)).sum()), j) for j, f in films.items() if j not in skip[i])
         assert ranks[i] == list(enumerate([j for s, j in best if s < 0][:6], 1))
+
+
+def test_large_tables_pass_by_few_groups_and_ties_go_by_id(spark, monkeypatch):
+    monkeypatch.setattr(blockmatches, "PASSED_CELLS", 1500)
+    r = np.random.default_rng(3)
+    # Half of the vectors point the same way, so that their cosines are all 1.
+    vectors = {int(i): (r.normal(size=5) if i % 2 else np.ones(5) * (1 + i % 3)).astype(np.float32) for i in r.permutation(300)}
+    found = best_matches(table(spark, vectors), k=3, threshold=0.2, block_rows=4)
+    assert found.rdd.getNumPartitions() == 8  # 24 copies of every vector would be shuffled otherwise
+    lists = found_lists(found)
+    unit = {i: v.astype(float) / np.linalg.norm(v.astype(float)) for i, v in vectors.items()}
+    for i, v in unit.items():
+        alike = sorted((-round(float(v @ w), 6), j) for j, w in unit.items() if j != i)
+        assert [j for j, _ in lists[i]] == [j for s, j in alike if -s > 0.2][:3]
