@@ -27,3 +27,9 @@ def test_replay_and_half_written_attempts(spark, tmp_path):
     assert sorted(r.x for r in store.read_all_versions("t").collect()) == [1, 2, 3]
     assert sorted(r.x for r in store.read_all_versions_before("t", "000000000002").collect()) == [1, 2]
     assert len(os.listdir(tmp_path / "tables" / "t" / "v=000000000001")) == 2
+
+
+def test_tables_are_written_with_strong_compression(spark, tmp_path):
+    TableStore(spark, str(tmp_path)).write("numbers", spark.range(10))
+    files = [f.name for f in tmp_path.rglob("*.parquet")]
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
