@@ -81,3 +81,13 @@ def test_late_arrivals_per_day(spark):
     rows = [(1, 10, 3.0, ts(0), ts(1)), (1, 10, 3.0, ts(-48), ts(2)), (1, 10, 3.0, None, ts(2))]
     got = [tuple(r) for r in R.late_arrivals(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert got == [(dt.date(2020, 1, 1), 2, 1, 50 * 3600)]
+
+
+def test_the_fold_carries_a_short_delay_and_returns_the_exact_arrival(spark):
+    at = lambda text: dt.datetime.fromisoformat(text)
+    rows = [(1, 1, 3.0, at("2022-05-01T10:00:00.000001"), at("2022-05-01T10:00:00.000007")),
+            (1, 1, 4.0, at("2022-05-01T10:00:00.000001"), at("2022-09-01T00:00:00.123456")),
+            (2, 1, 5.0, at("2022-05-02T10:00:00"), at("2022-05-01T09:59:59.999999"))]  # arrived before it was made: a wrong clock
+    folded = R.latest_state(spark.createDataFrame(rows, SCHEMA))
+    assert "delay" in folded._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(x) for x in sorted(folded.collect())] == [(1, 1, *rows[1][2:], 2), (2, 1, *rows[2][2:], 1)]
