@@ -66,3 +66,25 @@ def test_large_tables_pass_by_few_groups_and_ties_go_by_id(spark, monkeypatch):
     for i, v in unit.items():
         alike = sorted((-round(float(v @ w), 6), j) for j, w in unit.items() if j != i)
         assert [j for j, _ in lists[i]] == [j for s, j in alike if -s > 0.2][:3]
+
+
+def test_queries_are_not_multiplied_with_blocks_that_point_elsewhere(monkeypatch):
+    r = np.random.default_rng(4)
+
+    def rows(vectors):
+        none = np.empty(0, np.int64)
+        return {"ids": np.arange(len(vectors)), "values": vectors.astype(np.float32).ravel(), "places": none, "skip": none,
+                "sizes": np.zeros(len(vectors), np.int64), "skips": np.zeros(len(vectors), np.int64)}
+
+    block = np.array([4.0, 0, 0, 0]) + r.normal(size=(50, 4)) * 0.05
+    queries = np.concatenate([np.eye(4)[:1], np.eye(4)[1:2], r.normal(size=(40, 4))])
+    group = blockmatches.MatchGroup([rows(queries)], 4, 3, 1.0, False, False)
+    multiplied = []
+    products = group._products
+    monkeypatch.setattr(group, "_products", lambda tile, across: multiplied.extend(tile[:, :-1]) or products(tile, across))
+    list(group.meet(blockmatches.BlockVectors([rows(block)], 4, False)))
+    scored = {tuple(row) for row in np.array(multiplied)}
+    best = (queries @ block.T).max(axis=1)
+    asked = np.array([tuple(q) in scored for q in queries.astype(np.float32)])
+    assert asked[best > 1].all()  # none that can match is left out
+    assert not asked[best < 0.5].any()  # their lengths alone would allow scores up to 4 and more
