@@ -107,6 +107,19 @@ def test_home_lists(spark, odd_dir):
     assert not found
 
 
+def test_only_lists_with_open_places_are_compared_with_popular_films(spark, odd_dir, monkeypatch):
+    compared, fill = [], factors.fill_from_ranking
+
+    def watched(places, taken, ranking):
+        compared.append(({x.uid for x in places.collect()}, {x.uid for x in taken.collect()}))
+        return fill(places, taken, ranking)
+
+    monkeypatch.setattr(factors, "fill_from_ranking", watched)
+    full = {x.uid for x in factors.home_recs(spark, odd_dir).where("rank = 20 AND source = 'model'").collect()}
+    (short, read), = compared
+    assert full and not full & (short | read)
+
+
 def test_coverage_reads_what_was_published(spark, odd_dir):
     published = refresh.recs_refresh(spark, odd_dir)
     assert {x.table for x in published.collect()} == set(refresh.PUBLISHED)
