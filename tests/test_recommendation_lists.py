@@ -107,17 +107,26 @@ def test_home_lists(spark, odd_dir):
     assert not found
 
 
-def test_only_lists_with_open_places_are_compared_with_popular_films(spark, odd_dir, monkeypatch):
+def test_only_lists_with_open_places_are_compared_with_popular_films(spark, tmp_path, monkeypatch):
+    r, day = random.Random(4), dt.datetime(2024, 1, 1)
+    rated = [(u, m, r.choice([3.5, 4.0, 5.0]), day, day) for u in range(12) for m in r.sample(range(60), 15)]
+    text = ("name", "descri", "timelong", "issue", "shoot", "language", "genres", "actors", "directors")
+    tables = {"films": ([(m, *["x"] * len(text)) for m in range(60)], "mid long, " + ", ".join(f"{c} string" for c in text)),
+              "film_ratings": (rated, "uid long, mid long, score double, rated_at timestamp, received_at timestamp"),
+              "film_tags": ([(1,)], "uid long"), "impressions": ([(99,)], "uid long")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
     compared, fill = [], factors.fill_from_ranking
 
     def watched(places, taken, ranking):
-        compared.append(({x.uid for x in places.collect()}, {x.uid for x in taken.collect()}))
+        compared.append({x.uid for x in places.collect()} | {x.uid for x in taken.collect()})
         return fill(places, taken, ranking)
 
     monkeypatch.setattr(factors, "fill_from_ranking", watched)
-    full = {x.uid for x in factors.home_recs(spark, odd_dir).where("rank = 20 AND source = 'model'").collect()}
-    (short, read), = compared
-    assert full and not full & (short | read)
+    lists = factors.home_recs(spark, str(tmp_path)).collect()
+    full = {x.uid for x in lists if x.rank == 20 and x.source == "model"}
+    assert full and 99 in compared[0] and not full & compared[0]
+    assert len([x for x in lists if x.uid == 99 and x.source == "popular"]) == 20
 
 
 def test_coverage_reads_what_was_published(spark, odd_dir):
