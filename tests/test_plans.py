@@ -32,3 +32,10 @@ def test_same_result_after_repartition(spark, small_dir):
     a = sorted(tuple(r) for r in content.similar_films_by_genre(films).collect())
     b = sorted(tuple(r) for r in content.similar_films_by_genre(films.repartition(5)).collect())
     assert a == b
+
+
+def test_film_lists_are_not_gathered_again(spark):
+    matches = spark.createDataFrame([(1, [(3, 1.0), (2, 0.9)])], "id long, matches array<struct<other_id: long, score: double>>")
+    lists = content.similar_lists(matches)
+    assert [(r["mid"], [tuple(m) for m in r["recs"]]) for r in lists.collect()] == [(1, [(3, 1.0), (2, 0.9)])]
+    assert "Aggregate" not in physical_plan(lists) and "Exchange" not in physical_plan(lists)
